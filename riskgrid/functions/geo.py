@@ -1,15 +1,16 @@
-"""Geometry as column expressions: UTM projection, centroids, clipping.
+"""Geometry as column expressions: UTM projection and circle clipping.
 
-All functions build native Spark expressions (math and higher-order array
-functions), so they run inside the JVM on every executor and need no
-geometry library.
+All functions build plain arithmetic expressions, so they compile into
+whole-stage generated code on every executor and need no geometry library.
+Shape-level measures (centroids, line lengths) explode geometry to segment
+rows first; see :mod:`riskgrid.operators.geometry`.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS84 ellipsoid and UTM constants.
@@ -42,129 +43,38 @@ def utm_epsg(lon: Column) -> Column:
     return F.lit(32600) + utm_zone(lon)
 
 
-def utm_project(lat: Column, lon: Column, zone: Column) -> tuple[Column, Column]:
-    """WGS84 (lat, lon) in degrees to (easting, northing) metres in ``zone``.
+def with_utm(df: DataFrame, lat: str, lon: str, zone: str, x: str, y: str) -> DataFrame:
+    """Add easting ``x`` and northing ``y`` (metres) of ``(lat, lon)`` in ``zone``.
 
-    The zone is passed in, so features can be projected in the zone of the
-    anchor they are measured from, even across a zone edge.
+    The zone is an input column, so features can be projected in the zone of
+    the anchor they are measured from, even across a zone edge. The series
+    is built in three projections (conformal latitude, then the Gauss-Krüger
+    angles, then the sums), so each intermediate is computed once and the
+    generated code stays small.
     """
-    phi = F.radians(lat)
-    lam = F.radians(lon) - F.radians(F.lit(6.0) * zone - F.lit(183.0))
-    sin_phi = F.sin(phi)
-    t = F.sinh(F.atanh(sin_phi) - F.lit(_E) * F.atanh(F.lit(_E) * sin_phi))
-    xi = F.atan2(t, F.cos(lam))
-    eta = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t))
-    e_sum = eta
-    n_sum = xi
+    tag = f"_{x}_"
+    sin_phi = F.sin(F.radians(F.col(lat)))
+    lam = F.radians(F.col(lon)) - F.radians(F.lit(6.0) * F.col(zone) - F.lit(183.0))
+    s1 = df.withColumns({
+        tag + "t": F.sinh(F.atanh(sin_phi) - F.lit(_E) * F.atanh(F.lit(_E) * sin_phi)),
+        tag + "lam": lam,
+    })
+    t, lm = F.col(tag + "t"), F.col(tag + "lam")
+    s2 = s1.withColumns({
+        tag + "xi": F.atan2(t, F.cos(lm)),
+        tag + "eta": F.atanh(F.sin(lm) / F.sqrt(F.lit(1.0) + t * t)),
+    })
+    xi, eta = F.col(tag + "xi"), F.col(tag + "eta")
+    e_sum, n_sum = eta, xi
     for j, a in enumerate(_ALPHA, start=1):
         k = F.lit(2.0 * j)
         e_sum = e_sum + F.lit(a) * F.cos(k * xi) * F.sinh(k * eta)
         n_sum = n_sum + F.lit(a) * F.sin(k * xi) * F.cosh(k * eta)
-    easting = F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * _A) * e_sum
-    northing = F.lit(UTM_K0 * _A) * n_sum
-    return easting, northing
-
-
-def _segments(coords: Column) -> Column:
-    """Consecutive vertex pairs of a coordinate array as ``struct(a, b)``."""
-    n = F.size(coords)
-    m = F.greatest(n - F.lit(1), F.lit(0))
-    return F.zip_with(F.slice(coords, 1, m), F.slice(coords, 2, m),
-                      lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-
-
-def _sum(arr: Column, fn) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + fn(x))
-
-
-def vertex_mean(parts: Column) -> Column:
-    """Mean of all vertices of all parts, as ``struct(lon, lat)``."""
-    verts = F.flatten(F.transform(parts, lambda p: F.coalesce(p["coords"], F.array())))
-    cnt = F.size(verts).cast("double")
-    return F.struct(
-        F.try_divide(_sum(verts, lambda v: v["lon"]), cnt).alias("lon"),
-        F.try_divide(_sum(verts, lambda v: v["lat"]), cnt).alias("lat"),
-    )
-
-
-def line_centroid(parts: Column) -> Column:
-    """Length-weighted mean of segment midpoints over all parts (planar degrees)."""
-    def part_sums(p):
-        segs = _segments(F.coalesce(p["coords"], F.array()))
-
-        def seg_len(s):
-            return F.hypot(s["b"]["lon"] - s["a"]["lon"], s["b"]["lat"] - s["a"]["lat"])
-
-        return F.struct(
-            _sum(segs, seg_len).alias("w"),
-            _sum(segs, lambda s: seg_len(s) * (s["a"]["lon"] + s["b"]["lon"]) / F.lit(2.0)).alias("mx"),
-            _sum(segs, lambda s: seg_len(s) * (s["a"]["lat"] + s["b"]["lat"]) / F.lit(2.0)).alias("my"),
-        )
-
-    sums = F.transform(parts, part_sums)
-    w = _sum(sums, lambda s: s["w"])
-    mx = _sum(sums, lambda s: s["mx"])
-    my = _sum(sums, lambda s: s["my"])
-    fallback = vertex_mean(parts)
-    return F.when(w > 0, F.struct((mx / w).alias("lon"), (my / w).alias("lat"))).otherwise(fallback)
-
-
-def polygon_centroid(parts: Column) -> Column:
-    """Area-weighted centroid of outer rings minus inner rings (shoelace in degrees).
-
-    Each ring is shifted to its first vertex before the shoelace sums, which
-    keeps the cross products small and avoids cancellation.
-    """
-    def ring_sums(p):
-        coords = F.coalesce(p["coords"], F.array())
-        x0 = F.get(coords, 0)["lon"]
-        y0 = F.get(coords, 0)["lat"]
-        segs = _segments(coords)
-
-        def cross(s):
-            xa = s["a"]["lon"] - x0
-            ya = s["a"]["lat"] - y0
-            xb = s["b"]["lon"] - x0
-            yb = s["b"]["lat"] - y0
-            return F.struct((xa * yb - xb * ya).alias("c"), (xa + xb).alias("sx"), (ya + yb).alias("sy"))
-
-        terms = F.transform(segs, cross)
-        a2 = _sum(terms, lambda t: t["c"])
-        mx6 = _sum(terms, lambda t: t["sx"] * t["c"])
-        my6 = _sum(terms, lambda t: t["sy"] * t["c"])
-        sign = F.when(p["role"] == F.lit("inner"), F.lit(-1.0)).otherwise(F.lit(1.0))
-        w = sign * F.abs(a2) / F.lit(2.0)
-        nonzero = (a2 != F.lit(0.0)) & (F.size(coords) > 0)
-        cx = x0 + mx6 / (F.lit(3.0) * a2)
-        cy = y0 + my6 / (F.lit(3.0) * a2)
-        return F.struct(
-            F.when(nonzero, w).otherwise(F.lit(0.0)).alias("w"),
-            F.when(nonzero, w * cx).otherwise(F.lit(0.0)).alias("mx"),
-            F.when(nonzero, w * cy).otherwise(F.lit(0.0)).alias("my"),
-        )
-
-    sums = F.transform(parts, ring_sums)
-    w = _sum(sums, lambda s: s["w"])
-    mx = _sum(sums, lambda s: s["mx"])
-    my = _sum(sums, lambda s: s["my"])
-    fallback = vertex_mean(parts)
-    return F.when(w != 0, F.struct((mx / w).alias("lon"), (my / w).alias("lat"))).otherwise(fallback)
-
-
-def feature_centroid(kind: Column, parts: Column) -> Column:
-    """Representative point in degrees: the vertex of a point, else the centroid.
-
-    NULL for null or empty geometry.
-    """
-    first = F.get(F.get(parts, 0)["coords"], 0)
-    point = F.struct(first["lon"].alias("lon"), first["lat"].alias("lat"))
-    has_geom = parts.isNotNull() & (F.size(parts) > 0)
-    c = (F.when(kind == F.lit("point"), point)
-         .when(kind == F.lit("line"), line_centroid(parts))
-         .when(kind == F.lit("polygon"), polygon_centroid(parts))
-         .otherwise(vertex_mean(parts)))
-    c = F.when(has_geom, c)
-    return F.when(c["lon"].isNotNull() & c["lat"].isNotNull(), c)
+    s3 = s2.withColumns({
+        x: F.lit(UTM_FALSE_EASTING) + F.lit(UTM_K0 * _A) * e_sum,
+        y: F.lit(UTM_K0 * _A) * n_sum,
+    })
+    return s3.drop(tag + "t", tag + "lam", tag + "xi", tag + "eta")
 
 
 def clipped_segment_length(ax: Column, ay: Column, bx: Column, by: Column, r: float) -> Column:
@@ -184,22 +94,3 @@ def clipped_segment_length(ax: Column, ay: Column, bx: Column, by: Column, r: fl
     t2 = F.least(F.greatest((-qb + sq) / (F.lit(2.0) * qa), F.lit(0.0)), F.lit(1.0))
     inside = F.greatest(t2 - t1, F.lit(0.0)) * F.sqrt(qa)
     return F.when((qa > 0) & (disc > 0), inside).otherwise(F.lit(0.0))
-
-
-def clipped_line_length(parts: Column, zone: Column, ox: Column, oy: Column, r: float) -> Column:
-    """Total length (metres) of a multi-part line inside the circle of radius ``r``.
-
-    Vertices are projected into ``zone`` and taken relative to the origin
-    ``(ox, oy)`` (the anchor's projected centre) before clipping.
-    """
-    def proj(v):
-        e, n = utm_project(v["lat"], v["lon"], zone)
-        return F.struct((e - ox).alias("x"), (n - oy).alias("y"))
-
-    def part_len(p):
-        pts = F.transform(F.coalesce(p["coords"], F.array()), proj)
-        segs = _segments(pts)
-        return _sum(segs, lambda s: clipped_segment_length(s["a"]["x"], s["a"]["y"],
-                                                           s["b"]["x"], s["b"]["y"], r))
-
-    return _sum(F.transform(F.coalesce(parts, F.array()), part_len), lambda x: x)

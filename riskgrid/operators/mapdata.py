@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid import profile as P
-from riskgrid.functions.geo import feature_centroid
+from riskgrid.operators.geometry import shape_centroids
 
 FEATURE_COLUMNS = ["feature_id", "kind", "tags", "parts", "version", "changeset", "edited_at", "visible"]
 
@@ -69,32 +69,41 @@ def classify(current: DataFrame) -> DataFrame:
 
 
 def centroids(current: DataFrame) -> DataFrame:
-    """``(feature_id, kind, centroid_lon, centroid_lat)``; null geometry gives no row."""
-    c = feature_centroid(F.col("kind"), F.col("parts"))
-    return (current.select("feature_id", "kind", c.alias("c"))
-            .where(F.col("c").isNotNull())
-            .select("feature_id", "kind", F.col("c.lon").alias("centroid_lon"),
-                    F.col("c.lat").alias("centroid_lat")))
+    """``(feature_id, kind, centroid_lon, centroid_lat)``; null or empty geometry gives no row.
+
+    ``current`` holds one row per feature_id (the current map), so the
+    feature id alone keys the shape.
+    """
+    c = shape_centroids(current, ["feature_id"])
+    return c.where(F.col("centroid_lon").isNotNull() & F.col("centroid_lat").isNotNull())
 
 
 def measurable_features(features: DataFrame) -> DataFrame:
     """Current features reduced to what the infrastructure measures need.
 
-    Classes, the any-land-use flag and the degree centroid are computed per
-    row *before* the version aggregate, and geometry is kept only for roads,
-    so the shuffle carries a few small columns instead of full tag maps and
-    polygons. Features with no class and no land use are dropped after the
-    latest version is chosen (an untagging edit must still win).
+    Classes and the any-land-use flag are computed per row before the
+    version aggregate, and geometry travels through it only for rows that
+    carry a class or land use, so unclassified features never move their
+    geometry. Features with no class and no land use are dropped after the
+    latest version is chosen (an untagging edit must still win). The degree
+    centroid is computed on the aggregate's output, which is already
+    partitioned by feature_id, so it adds no shuffle. Geometry is kept only
+    for roads.
     """
     classes = feature_classes()
+    measured = (F.size(classes) > 0) | has_any_landuse()
     slim = features.select(
-        "feature_id", "version", "edited_at", "visible",
+        "feature_id", "version", "edited_at", "visible", "kind",
         classes.alias("classes"),
         has_any_landuse().alias("any_landuse"),
-        feature_centroid(F.col("kind"), F.col("parts")).alias("c"),
-        F.when(F.array_contains(classes, F.lit("road")), F.col("parts")).alias("road_parts"),
+        F.when(measured, F.col("parts")).alias("parts"),
     )
-    latest = latest_versions(slim, ["feature_id", "classes", "any_landuse", "c", "road_parts"])
-    return (latest.where(((F.size("classes") > 0) | F.col("any_landuse")) & F.col("c").isNotNull())
+    latest = latest_versions(slim, ["feature_id", "kind", "classes", "any_landuse", "parts"])
+    latest = latest.where((F.size("classes") > 0) | F.col("any_landuse"))
+    # Both sides stay hash-partitioned by feature_id, so this join adds no shuffle.
+    c = shape_centroids(latest, ["feature_id"]).drop("kind")
+    out = latest.join(c, "feature_id", "inner")
+    return (out.where(F.col("centroid_lon").isNotNull() & F.col("centroid_lat").isNotNull())
             .select("feature_id", "classes", "any_landuse",
-                    F.col("c.lon").alias("f_lon"), F.col("c.lat").alias("f_lat"), "road_parts"))
+                    F.col("centroid_lon").alias("f_lon"), F.col("centroid_lat").alias("f_lat"),
+                    F.when(F.array_contains(F.col("classes"), F.lit("road")), F.col("parts")).alias("road_parts")))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid import profile as P
-from riskgrid.functions.geo import clipped_line_length, utm_project, utm_zone
+from riskgrid.functions.geo import clipped_segment_length, utm_zone, with_utm
+from riskgrid.operators.geometry import explode_parts, explode_segments
 from riskgrid.functions.numeric import round_half_even
 from riskgrid.sources.schemas import INFRASTRUCTURE_COLUMNS
 
@@ -46,11 +47,10 @@ def distinct_anchors(anchors: DataFrame) -> DataFrame:
 
 def anchor_cells(anchors: DataFrame, pad: float = P.BOX_PAD_DEG) -> DataFrame:
     """Anchors with coordinates, their UTM zone and projected centre, one row per box cell."""
-    a = anchors.where(valid_anchor())
-    zone = utm_zone(F.col("longitude"))
-    ax, ay = utm_project(F.col("latitude"), F.col("longitude"), zone)
-    a = a.select("city", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
-                 zone.alias("zone"), ax.alias("ax"), ay.alias("ay"))
+    a = anchors.where(valid_anchor()).select(
+        "city", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"),
+        utm_zone(F.col("longitude")).alias("zone"))
+    a = with_utm(a, "a_lat", "a_lon", "zone", "ax", "ay")
 
     def cells(c):
         lo = F.floor((c - F.lit(pad + _EPS)) / F.lit(CELL_DEG))
@@ -81,23 +81,49 @@ def box_candidates(anchors: DataFrame, features: DataFrame, pad: float = P.BOX_P
 
 def with_distance(pairs: DataFrame) -> DataFrame:
     """Planar distance (metres) from the anchor centre, in the anchor's zone."""
-    fx, fy = utm_project(F.col("f_lat"), F.col("f_lon"), F.col("zone"))
-    return pairs.withColumn("dist_m", F.hypot(fx - F.col("ax"), fy - F.col("ay")))
+    p = with_utm(pairs, "f_lat", "f_lon", "zone", "_fx", "_fy")
+    return p.withColumn("dist_m", F.hypot(F.col("_fx") - F.col("ax"), F.col("_fy") - F.col("ay"))).drop("_fx", "_fy")
 
 
 def _has(cls: str) -> F.Column:
     return F.array_contains(F.col("classes"), F.lit(cls))
 
 
+def road_segments(pairs: DataFrame) -> DataFrame:
+    """One row per road segment of each pair (one row with NULL segment otherwise).
+
+    Outer explodes keep pairs without road geometry, so the point measures
+    and the road length come out of the same aggregate. Segment endpoints are
+    projected into the anchor's zone and clipped with plain column
+    arithmetic, which stays inside whole-stage code generation.
+    """
+    parts = explode_parts(pairs.withColumn("road_parts", F.when(_has("road"), F.col("road_parts"))),
+                          "road_parts")
+    segs = explode_segments(parts).drop("v0", "v_last").withColumns({
+        "_alat": F.col("a.lat"), "_alon": F.col("a.lon"), "_blat": F.col("b.lat"), "_blon": F.col("b.lon")})
+    segs = with_utm(with_utm(segs, "_alat", "_alon", "zone", "_sax", "_say"), "_blat", "_blon", "zone", "_sbx", "_sby")
+    segs = segs.drop("_alat", "_alon", "_blat", "_blon")
+    inside = clipped_segment_length(F.col("_sax") - F.col("ax"), F.col("_say") - F.col("ay"),
+                                    F.col("_sbx") - F.col("ax"), F.col("_sby") - F.col("ay"), P.RADIUS_M["road"])
+    first = ((F.col("part_no").isNull() | (F.col("part_no") == 0))
+             & (F.col("seg_no").isNull() | (F.col("seg_no") == 0)))
+    return segs.select("*", F.when(F.col("seg_no").isNotNull(), inside).otherwise(F.lit(0.0)).alias("seg_in_m"),
+                       first.alias("first_row"))
+
+
+def _first_row() -> F.Column:
+    """The one row of a pair that carries its point measures."""
+    return F.col("first_row")
+
+
 def _count_within(cls: str, radius: float) -> F.Column:
-    return F.count_if(_has(cls) & (F.col("dist_m") < F.lit(radius)))
+    return F.count_if(_first_row() & _has(cls) & (F.col("dist_m") < F.lit(radius)))
 
 
 def profile_measures(pairs: DataFrame) -> DataFrame:
     """All per-anchor measures of the infrastructure profile in one aggregate."""
     r = P.RADIUS_M
-    road_len = F.when(_has("road"), clipped_line_length(
-        F.col("road_parts"), F.col("zone"), F.col("ax"), F.col("ay"), r["road"])).otherwise(F.lit(0.0))
+    segs = road_segments(pairs)
     transport = ["bus_stop", "bus_station", "rail", "stop_position"]
     aggs = [
         _count_within("police", r["police"]).alias("police_station_count_5km"),
@@ -107,19 +133,20 @@ def profile_measures(pairs: DataFrame) -> DataFrame:
         _count_within("rail", r["transport"]).alias("railway_station_count_3km"),
         _count_within("stop_position", r["transport"]).alias("stop_position_count_3km"),
         _count_within("lamp", r["lamp"]).alias("street_light_count_2km"),
-        (F.sum(road_len) / F.lit(1000.0)).alias("road_km"),
+        (F.sum("seg_in_m") / F.lit(1000.0)).alias("road_km"),
         _count_within("landuse_commercial", r["landuse"]).alias("commercial_landuse_count_5km"),
         _count_within("landuse_residential", r["landuse"]).alias("residential_landuse_count_5km"),
         _count_within("landuse_industrial", r["landuse"]).alias("industrial_landuse_count_5km"),
         _count_within("landuse_retail", r["landuse"]).alias("retail_landuse_count_5km"),
         _count_within("education", r["education"]).alias("education_poi_count_5km"),
         F.max(_has("police")).alias("any_police"),
+        F.max(_has("bus_stop") | _has("bus_station") | _has("rail") | _has("stop_position")).alias("any_transport"),
         F.max(_has("lamp")).alias("any_lamp"),
         F.max(_has("road")).alias("any_road"),
         F.max(F.col("any_landuse")).alias("any_landuse"),
         F.max(_has("education")).alias("any_education"),
     ]
-    m = pairs.groupBy("city").agg(*aggs)
+    m = segs.groupBy("city").agg(*aggs)
     return m.withColumn("public_transport_count_3km",
                         sum((F.col(f"{c}_count_3km" if c != "rail" else "railway_station_count_3km")
                              for c in transport), F.lit(0)))
@@ -158,8 +185,7 @@ def infrastructure_profile(anchors: DataFrame, measurable: DataFrame) -> DataFra
 
     notes = F.concat_ws("; ",
                         F.when(~flag("any_police"), F.lit(P.NOTE_POLICE)),
-                        F.when(F.coalesce(F.col("public_transport_count_3km"), F.lit(0)) == 0,
-                               F.lit(P.NOTE_TRANSPORT)),
+                        F.when(~flag("any_transport"), F.lit(P.NOTE_TRANSPORT)),
                         F.when(~flag("any_lamp"), F.lit(P.NOTE_LAMPS)),
                         F.when(~flag("any_road"), F.lit(P.NOTE_ROADS)),
                         F.when(~flag("any_landuse"), F.lit(P.NOTE_LANDUSE)),
@@ -192,8 +218,6 @@ def candidate_counts(anchors: DataFrame, measurable: DataFrame) -> DataFrame:
 
 def project_anchors(anchors: DataFrame) -> DataFrame:
     """``(city, epsg, easting, northing)`` of each distinct anchor with coordinates."""
-    a = distinct_anchors(anchors).where(valid_anchor())
-    zone = utm_zone(F.col("longitude"))
-    e, n = utm_project(F.col("latitude"), F.col("longitude"), zone)
-    return a.select("city", (F.lit(32600) + zone).cast("int").alias("epsg"),
-                    e.alias("easting"), n.alias("northing"))
+    a = distinct_anchors(anchors).where(valid_anchor()).withColumn("zone", utm_zone(F.col("longitude")))
+    a = with_utm(a, "latitude", "longitude", "zone", "easting", "northing")
+    return a.select("city", (F.lit(32600) + F.col("zone")).cast("int").alias("epsg"), "easting", "northing")
