@@ -42,6 +42,23 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint goes to the session's shared checkpoint folder, so later
+    stages (and retried tasks after a lost executor) read stored partitions
+    instead of recomputing the upstream plan.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        cp = spark.conf.get("spark.checkpoint.dir", None)
+        if not cp:
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared checkpoint folder")
+        sc.setCheckpointDir(cp)
+    return df.checkpoint(eager=True)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by jobs (see module docstring)."""
     d = spark.conf.get(OUTPUT_DIR_CONF, None)
