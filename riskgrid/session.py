@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "riskgrid.output.dir"
 
@@ -88,6 +89,8 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
-        df.sparkSession.read.parquet(path).select(*df.columns)
-    )
+    if not partition_by:
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Partition values come back as inferred text; restore the declared types.
+    back = df.sparkSession.read.parquet(path)
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
