@@ -58,13 +58,20 @@ def base_df(spark: SparkSession, base: str) -> DataFrame:
     """City x leaf category with infrastructure, totals, counts and severity.
 
     This table is 1/343 of the grid and every grid job starts from it, so it
-    is checkpointed: the map and report pipelines run once per job however
-    often the grid is expanded from it.
+    is checkpointed once per session and input folder: the map and report
+    pipelines run once however often jobs expand the grid from it.
     """
-    t = Tables(spark, base)
-    b = S.city_category_base(infrastructure_df(spark, base), city_totals_df(spark, base),
-                             leaf_counts_df(spark, base), t.offence_catalog)
-    return materialize(b)
+    key = (id(spark), base)
+    if key not in _BASE:
+        t = Tables(spark, base)
+        b = S.city_category_base(infrastructure_df(spark, base), city_totals_df(spark, base),
+                                 leaf_counts_df(spark, base), t.offence_catalog)
+        _BASE[key] = materialize(b)
+    return _BASE[key]
+
+
+# Checkpointed city x category tables, one per session and input folder.
+_BASE: dict = {}
 
 
 def labelled_df(spark: SparkSession, base: str) -> DataFrame:
