@@ -153,3 +153,16 @@ def top_cities_per_category(spark: SparkSession, base: str, categories=None, k:
          .where(F.col("complaint_type_clean").isin(cats) & F.col("complaint_type_count").isNotNull()))
     r = top_k_per_group(c, ["complaint_type_clean"], [F.desc("complaint_type_count"), F.asc("city")], k)
     return r.select("complaint_type_clean", "rank", "city", "complaint_type_count")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+REPORT_PAGE_LINES_SQL = r"""
+WITH pages AS (SELECT DISTINCT doc_id, page_no, text FROM report_pages WHERE text IS NOT NULL),
+parts AS (SELECT doc_id, page_no, string_split_regex(text, '\r?\n') AS parts FROM pages),
+numbered AS (SELECT doc_id, page_no, unnest(generate_series(1, len(parts))) AS i, parts FROM parts),
+stripped AS (SELECT doc_id, page_no, i, regexp_replace(parts[i], '^\s+|\s+$', '', 'g') AS line FROM numbered)
+SELECT doc_id, page_no, CAST(row_number() OVER (PARTITION BY doc_id, page_no ORDER BY i) AS INTEGER) AS line_no,
+       line
+FROM stripped WHERE line <> ''
+"""

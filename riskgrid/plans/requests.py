@@ -202,3 +202,68 @@ def request_domain_check(spark: SparkSession, base: str) -> DataFrame:
     return (Q.check_domain(r, "day_of_week", P.DAYS)
             .unionByName(Q.check_domain(r, "hour", [str(h) for h in P.HOURS]))
             .unionByName(Q.check_domain(r, "area_context", P.AREAS)))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the profiling jobs above return.
+
+_REQUEST_KEYS_LONG = """
+    SELECT 'city' AS column_name, city AS value FROM risk_requests
+    UNION ALL SELECT 'day_of_week', day_of_week FROM risk_requests
+    UNION ALL SELECT 'hour', CAST(hour AS VARCHAR) FROM risk_requests
+    UNION ALL SELECT 'area_context', area_context FROM risk_requests
+    UNION ALL SELECT 'complaint_type_clean', complaint_type_clean FROM risk_requests
+"""
+
+_REQUEST_TEXT_LONG = """
+    SELECT 'city' AS column_name, city AS value FROM risk_requests
+    UNION ALL SELECT 'day_of_week', day_of_week FROM risk_requests
+    UNION ALL SELECT 'area_context', area_context FROM risk_requests
+    UNION ALL SELECT 'complaint_type_clean', complaint_type_clean FROM risk_requests
+"""
+
+MISSING_COUNTS_SQL = """
+SELECT column_name, missing FROM (
+    SELECT 'request_id' AS column_name, count(*) - count(request_id) AS missing FROM risk_requests
+    UNION ALL SELECT 'sent_at', count(*) - count(sent_at) FROM risk_requests
+    UNION ALL SELECT 'received_at', count(*) - count(received_at) FROM risk_requests
+    UNION ALL SELECT 'city', count(*) - count(city) FROM risk_requests
+    UNION ALL SELECT 'day_of_week', count(*) - count(day_of_week) FROM risk_requests
+    UNION ALL SELECT 'hour', count(*) - count(hour) FROM risk_requests
+    UNION ALL SELECT 'area_context', count(*) - count(area_context) FROM risk_requests
+    UNION ALL SELECT 'complaint_type_clean', count(*) - count(complaint_type_clean) FROM risk_requests
+) ORDER BY missing DESC, column_name
+"""
+
+REQUEST_VALUE_DISTRIBUTION_SQL = f"""
+WITH counts AS (
+    SELECT column_name, value, count(*) AS rows
+    FROM ({_REQUEST_KEYS_LONG}) WHERE value IS NOT NULL GROUP BY column_name, value
+)
+SELECT column_name, value, rows,
+       round_even(100.0::DOUBLE * rows / sum(rows) OVER (PARTITION BY column_name) * 100, 0) / 100 AS percent
+FROM counts
+"""
+
+CATEGORICAL_SUMMARY_SQL = f"""
+WITH counts AS (
+    SELECT column_name, value, count(*) AS n
+    FROM ({_REQUEST_TEXT_LONG}) WHERE value IS NOT NULL GROUP BY column_name, value
+)
+SELECT column_name, count(*) AS distinct_values,
+       first(value ORDER BY n DESC, value) AS top_value, max(n) AS top_count
+FROM counts GROUP BY column_name
+"""
+
+FREQUENT_VALUES_SQL = f"""
+WITH counts AS (
+    SELECT column_name, value, count(*) AS rows
+    FROM ({_REQUEST_TEXT_LONG}) WHERE value IS NOT NULL GROUP BY column_name, value
+), ranked AS (
+    SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS INTEGER)
+           AS rank, value, rows
+    FROM counts
+)
+SELECT column_name, rank, value, rows FROM ranked WHERE rank <= 15
+"""

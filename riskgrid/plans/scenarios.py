@@ -316,3 +316,11 @@ def cascading_options(spark: SparkSession, base: str, selections=None) -> DataFr
     for o in outs[1:]:
         res = res.unionByName(o)
     return res
+
+
+# ----------------------------------------------------------------------------- reference SQL
+
+SEVERITY_MAPPING_REPORT_SQL = """
+SELECT complaint_type_clean, CAST(coalesce(severity, 1) AS INTEGER) AS severity, severity IS NOT NULL AS mapped
+FROM offence_catalog WHERE NOT is_rollup
+"""
