@@ -261,8 +261,9 @@ def visible_categories(spark: SparkSession, base: str) -> DataFrame:
     leaves = Tables(spark, base).offence_catalog.where(~F.col("is_rollup")).select("complaint_type_clean").distinct()
     hidden = spark.createDataFrame([(c, k) for c, keys in P.CLIENT_HIDDEN.items() for k in keys],
                                    "client string, complaint_type_clean string")
-    clients = spark.createDataFrame([(c,) for c in P.CLIENT_HIDDEN], "client string")
-    offered = clients.crossJoin(leaves).join(hidden, ["client", "complaint_type_clean"], "left_anti")
+    per_client = leaves.select(F.explode(F.array(*[F.lit(c) for c in P.CLIENT_HIDDEN])).alias("client"),
+                               "complaint_type_clean")
+    offered = per_client.join(F.broadcast(hidden), ["client", "complaint_type_clean"], "left_anti")
     w = Window.partitionBy("client").orderBy(F.col("complaint_type_clean").cast("binary"))
     return offered.select("client", "complaint_type_clean", F.row_number().over(w).cast("int").alias("position"))
 
