@@ -45,7 +45,7 @@ def explode_segments(parts_df: DataFrame) -> DataFrame:
                     F.col("_seg.a").alias("a"), F.col("_seg.b").alias("b")))
 
 
-def part_sums(segments: DataFrame, keys: list[str]) -> DataFrame:
+def part_sums(segments: DataFrame, keys: list[str], carry: list[str] | None = None) -> DataFrame:
     """Per part: length, length-weighted midpoints, shoelace sums and vertex sums.
 
     Shoelace terms are taken relative to the part's first vertex, which keeps
@@ -64,8 +64,9 @@ def part_sums(segments: DataFrame, keys: list[str]) -> DataFrame:
     v_x = F.coalesce(F.when(has_seg, ax), F.lit(0.0)) + F.coalesce(F.when(first_row, last["lon"]), F.lit(0.0))
     v_y = F.coalesce(F.when(has_seg, ay), F.lit(0.0)) + F.coalesce(F.when(first_row, last["lat"]), F.lit(0.0))
     z = F.lit(0.0)
+    carry = carry or []
     rows = segments.select(
-        *keys, "part_no", "role", "v0",
+        *keys, *carry, "part_no", "role", "v0",
         F.when(has_seg, ln).otherwise(z).alias("len"),
         F.when(has_seg, ln * (ax + bx) / F.lit(2.0)).otherwise(z).alias("lx"),
         F.when(has_seg, ln * (ay + by) / F.lit(2.0)).otherwise(z).alias("ly"),
@@ -75,12 +76,17 @@ def part_sums(segments: DataFrame, keys: list[str]) -> DataFrame:
         v_n.alias("vn"), v_x.alias("vx"), v_y.alias("vy"))
     sums = ["len", "lx", "ly", "a2", "ax6", "ay6", "vn", "vx", "vy"]
     return rows.groupBy(*keys, "part_no").agg(
+        *[F.first(c).alias(c) for c in carry],
         F.first("role", ignorenulls=True).alias("role"), F.first("v0", ignorenulls=True).alias("v0"),
         *[F.sum(c).alias(c) for c in sums])
 
 
-def shape_centroids(df: DataFrame, keys: list[str], kind: str = "kind", parts: str = "parts") -> DataFrame:
-    """``keys``, ``kind``, ``centroid_lon``, ``centroid_lat`` for every row of ``df``.
+def shape_centroids(df: DataFrame, keys: list[str], kind: str = "kind", parts: str = "parts",
+                    carry: list[str] | None = None) -> DataFrame:
+    """``keys``, ``kind``, ``carry``, ``centroid_lon``, ``centroid_lat`` for every row of ``df``.
+
+    ``carry`` columns (fixed per shape) ride through the aggregates, so the
+    caller needs no join back to the shape table.
 
     Points: their vertex. Lines: length-weighted mean of segment midpoints
     over all parts (planar degrees). Polygons: area-weighted centroid of
@@ -90,12 +96,14 @@ def shape_centroids(df: DataFrame, keys: list[str], kind: str = "kind", parts: s
     """
     # The kind rides along as a grouping key (it is fixed per shape), so no join is needed.
     gk = keys + [kind]
-    per_part = part_sums(explode_segments(explode_parts(df.select(*gk, parts), parts)), gk)
+    carry = carry or []
+    per_part = part_sums(explode_segments(explode_parts(df.select(*gk, *carry, parts), parts)), gk, carry)
     a2 = F.col("a2")
     sign = F.when(F.col("role") == F.lit("inner"), F.lit(-1.0)).otherwise(F.lit(1.0))
     # Ring weight |a2| / 2 times ring centroid v0 + (ax6, ay6) / (3 a2), without dividing by a2.
     k = sign * F.signum(a2) / F.lit(2.0)
     shapes = per_part.groupBy(*gk).agg(
+        *[F.first(c).alias(c) for c in carry],
         F.sum("len").alias("len"), F.sum("lx").alias("lx"), F.sum("ly").alias("ly"),
         F.sum(k * a2).alias("w"),
         F.sum(k * (a2 * F.col("v0.lon") + F.col("ax6") / F.lit(3.0))).alias("wx"),
@@ -115,4 +123,5 @@ def shape_centroids(df: DataFrame, keys: list[str], kind: str = "kind", parts: s
            .when((kd == F.lit("polygon")) & (F.col("w") != 0), ratio("wy", "w"))
            .otherwise(ratio("vy", "vn")))
     ok = F.col("vn") > 0
-    return shapes.select(*gk, F.when(ok, lon).alias("centroid_lon"), F.when(ok, lat).alias("centroid_lat"))
+    return shapes.select(*gk, *carry, F.when(ok, lon).alias("centroid_lon"),
+                         F.when(ok, lat).alias("centroid_lat"))

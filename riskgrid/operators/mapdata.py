@@ -99,11 +99,11 @@ def measurable_features(features: DataFrame) -> DataFrame:
         F.when(measured, F.col("parts")).alias("parts"),
     )
     latest = latest_versions(slim, ["feature_id", "kind", "classes", "any_landuse", "parts"])
-    latest = latest.where((F.size("classes") > 0) | F.col("any_landuse"))
-    # Both sides stay hash-partitioned by feature_id, so this join adds no shuffle.
-    c = shape_centroids(latest, ["feature_id"]).drop("kind")
-    out = latest.join(c, "feature_id", "inner")
+    latest = latest.where((F.size("classes") > 0) | F.col("any_landuse")).withColumn(
+        "road_parts", F.when(F.array_contains(F.col("classes"), F.lit("road")), F.col("parts")))
+    # The centroid aggregates run on input already partitioned by feature_id
+    # and carry the other columns through, so there is no second scan or join.
+    out = shape_centroids(latest, ["feature_id"], carry=["classes", "any_landuse", "road_parts"])
     return (out.where(F.col("centroid_lon").isNotNull() & F.col("centroid_lat").isNotNull())
             .select("feature_id", "classes", "any_landuse",
-                    F.col("centroid_lon").alias("f_lon"), F.col("centroid_lat").alias("f_lat"),
-                    F.when(F.array_contains(F.col("classes"), F.lit("road")), F.col("parts")).alias("road_parts")))
+                    F.col("centroid_lon").alias("f_lon"), F.col("centroid_lat").alias("f_lat"), "road_parts"))
