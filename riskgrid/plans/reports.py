@@ -166,3 +166,79 @@ SELECT doc_id, page_no, CAST(row_number() OVER (PARTITION BY doc_id, page_no ORD
        line
 FROM stripped WHERE line <> ''
 """
+
+_CITY_LINE_RE2 = (r"^(\d{1,2})\s+([\pL\pN\pM\p{Pc}\s\-]+?)\s+(\d+)\s+(\d+)\s+(\d+)\s+"
+                  r"(\d+(?:\.\d*)?|\.\d+)\s+(\d+(?:\.\d*)?|\.\d+)\s+(\d+(?:\.\d*)?|\.\d+)$")
+
+CITY_TOTALS_EXTRACT_SQL = rf"""
+WITH lines AS ({REPORT_PAGE_LINES_SQL}),
+matched AS (
+    SELECT doc_id, page_no, line_no,
+           regexp_extract(line, '{_CITY_LINE_RE2}', ['s', 'n', 'y1', 'y2', 'y3', 'pop', 'rate', 'cs']) AS g
+    FROM lines WHERE starts_with(doc_id, 'citywise-') AND regexp_full_match(line, '{_CITY_LINE_RE2}')
+),
+records AS (
+    SELECT doc_id, page_no, line_no, CAST(g.s AS INTEGER) AS serial,
+           regexp_replace(g.n, '^\s+|\s+$', '', 'g') AS printed_name,
+           TRY_CAST(g.y1 AS BIGINT) AS offences_2021, TRY_CAST(g.y2 AS BIGINT) AS offences_2022,
+           TRY_CAST(g.y3 AS BIGINT) AS offences_2023, TRY_CAST(g.pop AS DOUBLE) AS population_lakhs,
+           TRY_CAST(g.rate AS DOUBLE) AS offence_rate_2023, TRY_CAST(g.cs AS DOUBLE) AS chargesheet_rate_2023
+    FROM matched
+),
+first_lines AS (
+    SELECT *, regexp_extract(doc_id, '^citywise-(.*)-\d{{4}}$', 1) AS region_slug,
+           row_number() OVER (PARTITION BY doc_id, serial ORDER BY page_no, line_no) AS k
+    FROM records WHERE NOT starts_with(upper(printed_name), 'TOTAL')
+),
+anchors AS (
+    SELECT DISTINCT city, region, serial, replace(lower(region), ' ', '-') AS region_slug FROM city_anchors
+)
+SELECT a.city, a.region, f.printed_name, f.offences_2021, f.offences_2022, f.offences_2023,
+       f.population_lakhs, f.offence_rate_2023, f.chargesheet_rate_2023,
+       CASE WHEN f.offences_2021 = 0 THEN NULL
+            ELSE round_even((f.offences_2023 - f.offences_2021)::DOUBLE / f.offences_2021 * 1e4, 0) / 1e4
+       END AS offence_growth_21_23
+FROM first_lines f JOIN anchors a ON a.region_slug = f.region_slug AND a.serial = f.serial
+WHERE f.k = 1
+"""
+
+CATEGORY_COUNTS_EXTRACT_SQL = rf"""
+WITH lines AS ({REPORT_PAGE_LINES_SQL}),
+catalog AS (SELECT DISTINCT page_no, position, complaint_type_clean, complaint_type_original FROM offence_catalog),
+layout AS (SELECT page_no, count(DISTINCT complaint_type_clean) AS n FROM catalog GROUP BY page_no),
+numbered AS (
+    SELECT l.doc_id, l.page_no, l.line_no, y.n, regexp_extract_all(l.line, '\d+(?:\.\d+)?') AS nums
+    FROM lines l JOIN layout y USING (page_no)
+    WHERE starts_with(l.doc_id, 'headwise-')
+),
+valid AS (
+    SELECT doc_id, page_no, line_no, nums, CAST(nums[1] AS INTEGER) AS serial,
+           regexp_extract(doc_id, '^headwise-(.*)-\d{{4}}$', 1) AS region_slug
+    FROM numbered
+    WHERE len(nums) > 0 AND NOT contains(nums[1], '.') AND TRY_CAST(nums[1] AS INTEGER) BETWEEN 1 AND 34
+      AND len(nums) - 1 = 3 * n
+),
+first_rows AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY doc_id, page_no, serial ORDER BY line_no) AS k FROM valid
+    ) WHERE k = 1
+),
+cells AS (
+    SELECT f.region_slug, f.serial, c.complaint_type_clean,
+           CAST(floor(CAST(f.nums[2 + 3 * c.position] AS DOUBLE)) AS BIGINT) AS complaint_type_count
+    FROM first_rows f JOIN catalog c USING (page_no)
+),
+anchors AS (
+    SELECT DISTINCT city, serial, replace(lower(region), ' ', '-') AS region_slug FROM city_anchors
+),
+totals AS ({CITY_TOTALS_EXTRACT_SQL})
+SELECT a.city, k.complaint_type_original, k.complaint_type_clean, x.complaint_type_count,
+       CASE WHEN t.offences_2023 IS NULL OR t.offences_2023 = 0 OR x.complaint_type_count IS NULL THEN NULL
+            ELSE round_even(x.complaint_type_count::DOUBLE / t.offences_2023 * 1e6, 0) / 1e6
+       END AS complaint_type_share
+FROM anchors a
+CROSS JOIN (SELECT DISTINCT complaint_type_clean, complaint_type_original FROM catalog) k
+LEFT JOIN cells x ON x.region_slug = a.region_slug AND x.serial = a.serial
+                 AND x.complaint_type_clean = k.complaint_type_clean
+LEFT JOIN totals t ON t.city = a.city
+"""
