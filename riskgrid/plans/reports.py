@@ -242,3 +242,54 @@ LEFT JOIN cells x ON x.region_slug = a.region_slug AND x.serial = a.serial
                  AND x.complaint_type_clean = k.complaint_type_clean
 LEFT JOIN totals t ON t.city = a.city
 """
+
+LEAF_COUNTS_SQL = f"""
+SELECT c.* FROM ({CATEGORY_COUNTS_EXTRACT_SQL}) c
+WHERE c.complaint_type_clean NOT IN (SELECT complaint_type_clean FROM offence_catalog WHERE is_rollup)
+"""
+
+TOP_CITIES_BY_RATE_SQL = f"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY offence_rate_2023 DESC, city) AS INTEGER) AS rank, city,
+           offence_rate_2023
+    FROM ({CITY_TOTALS_EXTRACT_SQL}) WHERE offence_rate_2023 IS NOT NULL
+) WHERE rank <= 10
+"""
+
+TOP_CATEGORIES_SQL = f"""
+WITH sums AS (
+    SELECT complaint_type_original, sum(complaint_type_count) AS total_count
+    FROM ({CATEGORY_COUNTS_EXTRACT_SQL}) WHERE NOT starts_with(complaint_type_clean, 'total_')
+    GROUP BY complaint_type_original HAVING sum(complaint_type_count) IS NOT NULL
+)
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY total_count DESC, complaint_type_original) AS INTEGER) AS rank,
+           complaint_type_original, CAST(total_count AS BIGINT) AS total_count
+    FROM sums
+) WHERE rank <= 10
+"""
+
+TOP_CITIES_PER_CATEGORY_SQL = f"""
+SELECT * FROM (
+    SELECT complaint_type_clean,
+           CAST(row_number() OVER (PARTITION BY complaint_type_clean
+                                   ORDER BY complaint_type_count DESC, city) AS INTEGER) AS rank,
+           city, complaint_type_count
+    FROM ({CATEGORY_COUNTS_EXTRACT_SQL})
+    WHERE complaint_type_count IS NOT NULL
+      AND complaint_type_clean IN ('homicide_of_women', 'acid_attack', 'sexual_assault_total', 'abduction_total',
+                                   'human_trafficking', 'online_offences_total', 'child_protection_total',
+                                   'cruelty_by_spouse_or_family')
+) WHERE rank <= 5
+"""
+
+RECONCILE_TOTALS_SQL = f"""
+WITH cities AS (SELECT DISTINCT city FROM city_anchors),
+cat AS (SELECT city, complaint_type_count AS category_total FROM ({CATEGORY_COUNTS_EXTRACT_SQL})
+        WHERE complaint_type_clean = 'total_offences_against_women'),
+tot AS (SELECT city, offences_2023 AS report_total FROM ({CITY_TOTALS_EXTRACT_SQL}))
+SELECT c.city, cat.category_total, tot.report_total
+FROM cities c LEFT JOIN cat USING (city) LEFT JOIN tot USING (city)
+WHERE cat.category_total IS DISTINCT FROM tot.report_total OR cat.category_total IS NULL
+   OR tot.report_total IS NULL
+"""
