@@ -267,3 +267,45 @@ WITH counts AS (
 )
 SELECT column_name, rank, value, rows FROM ranked WHERE rank <= 15
 """
+
+_DISTINCT_REQUESTS = """
+    SELECT DISTINCT request_id, city, day_of_week, hour, area_context, complaint_type_clean FROM risk_requests
+"""
+_DAYS_SQL = "['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']"
+_HOURS_SQL = "[6, 9, 12, 15, 18, 21, 23]"
+_AREAS_SQL = "['residential', 'commercial', 'market', 'industrial', 'transit', 'educational', 'mixed']"
+
+LOOKUP_EXACT_SQL = f"""
+SELECT request_id,
+       coalesce(city IN (SELECT city FROM city_anchors), false)
+       AND coalesce(list_contains({_DAYS_SQL}, day_of_week), false)
+       AND coalesce(list_contains({_HOURS_SQL}, hour), false)
+       AND coalesce(list_contains({_AREAS_SQL}, area_context), false)
+       AND coalesce(complaint_type_clean IN (SELECT complaint_type_clean FROM offence_catalog WHERE NOT is_rollup),
+                    false) AS found
+FROM ({_DISTINCT_REQUESTS})
+"""
+
+LOOKUP_CASE_INSENSITIVE_SQL = f"""
+WITH r AS ({_DISTINCT_REQUESTS}),
+cities AS (SELECT lower(city) AS k, min(city) AS v FROM city_anchors GROUP BY lower(city)),
+days AS (SELECT lower(d) AS k, min(d) AS v FROM (SELECT unnest({_DAYS_SQL}) AS d) GROUP BY lower(d)),
+areas AS (SELECT lower(a) AS k, min(a) AS v FROM (SELECT unnest({_AREAS_SQL}) AS a) GROUP BY lower(a)),
+cats AS (SELECT lower(complaint_type_clean) AS k, min(complaint_type_clean) AS v
+         FROM offence_catalog WHERE NOT is_rollup GROUP BY lower(complaint_type_clean)),
+j AS (
+    SELECT r.request_id, r.hour, c.v AS city, d.v AS day_of_week, a.v AS area_context, k.v AS complaint_type_clean,
+           c.v IS NOT NULL AND d.v IS NOT NULL AND a.v IS NOT NULL AND k.v IS NOT NULL
+           AND coalesce(list_contains({_HOURS_SQL}, r.hour), false) AS hit
+    FROM r
+    LEFT JOIN cities c ON c.k = lower(r.city)
+    LEFT JOIN days d ON d.k = lower(r.day_of_week)
+    LEFT JOIN areas a ON a.k = lower(r.area_context)
+    LEFT JOIN cats k ON k.k = lower(r.complaint_type_clean)
+)
+SELECT request_id,
+       CASE WHEN hit THEN city END AS city, CASE WHEN hit THEN day_of_week END AS day_of_week,
+       CASE WHEN hit THEN hour END AS hour, CASE WHEN hit THEN area_context END AS area_context,
+       CASE WHEN hit THEN complaint_type_clean END AS complaint_type_clean
+FROM j
+"""
