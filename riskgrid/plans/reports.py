@@ -61,35 +61,36 @@ def report_page_lines(spark: SparkSession, base: str) -> DataFrame:
 def city_totals_extract(spark: SparkSession, base: str, results: list | None = None,
                         strict: bool = False) -> DataFrame:
     """Typed city-wise totals; reports missing anchor cities and repeated cities; writes the table."""
-    totals = city_totals_df(spark, base)
+    # Checks read the written table, so the extraction runs once.
+    totals = store(city_totals_df(spark, base), "city_totals")
     missing = anchor_cities(spark, base).join(totals, "city", "left_anti")
     Q.require(missing, "city_totals.anchor_cities_missing", False, results)
     Q.require(Q.check_unique_key(totals, ["city"]), "city_totals.unique_city", strict, results)
-    return store(totals, "city_totals")
+    return totals
 
 
 def category_counts_extract(spark: SparkSession, base: str, results: list | None = None,
                             strict: bool = False) -> DataFrame:
     """Counts per city and catalog category with share of the city total; writes the table."""
-    counts = category_counts_df(spark, base)
+    counts = store(category_counts_df(spark, base), "category_counts")
     t = Tables(spark, base)
     gaps = Q.check_group_completeness(counts, "city", "complaint_type_clean",
                                       anchor_cities(spark, base), t.offence_catalog)
     Q.require(gaps, "category_counts.every_city_every_category", strict, results)
-    return store(counts, "category_counts")
+    return counts
 
 
 def leaf_counts(spark: SparkSession, base: str, results: list | None = None,
                 strict: bool = False) -> DataFrame:
     """Leaf-category counts for the scenario grid; nulls are reported, rows kept; writes the table."""
-    leaves = leaf_counts_df(spark, base)
+    leaves = store(leaf_counts_df(spark, base), "leaf_counts")
     t = Tables(spark, base)
     nulls = leaves.where(F.col("complaint_type_count").isNull() | F.col("complaint_type_share").isNull())
     Q.require(nulls, "leaf_counts.no_null_count_or_share", strict, results)
     gaps = Q.check_group_completeness(leaves, "city", "complaint_type_clean", anchor_cities(spark, base),
                                       t.offence_catalog.where(~F.col("is_rollup")))
     Q.require(gaps, "leaf_counts.every_city_every_leaf", strict, results)
-    return store(leaves, "leaf_counts")
+    return leaves
 
 
 def reconcile_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +58,13 @@ def materialize(df: DataFrame) -> DataFrame:
         if not cp:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared checkpoint folder")
         sc.setCheckpointDir(cp)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint writes the data in a second job after the one that
+    # computes it; persisting first lets that job read the computed partitions
+    # instead of running the whole plan again.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def output_root(spark: SparkSession) -> str:
