@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskgrid.functions.numeric import round_half_even, safe_ratio
+from riskgrid.operators.spatial import broadcast_if_bounded
 
 LINE_BREAK = r"\r?\n"
 # Python's str.strip() strips Unicode white space; (?U) gives Java the same set.
@@ -26,6 +27,8 @@ CITY_LINE_PATTERN = (
 # Unsigned numbers on a head-wise table line.
 NUMBER_PATTERN = r"\d+(?:\.\d+)?"
 MAX_SERIAL = 34
+# Catalog tables up to this many rows are broadcast; larger ones are shuffled.
+CATALOG_BROADCAST_MAX = 100_000
 TRIPLET = 3
 
 
@@ -123,7 +126,7 @@ def extract_numeric_rows(lines: DataFrame, catalog: DataFrame, doc_prefix: str =
     numbers follow. An earlier invalid line never blocks a later valid one.
     Pages without a layout are skipped.
     """
-    layout = F.broadcast(page_layout(catalog))
+    layout = broadcast_if_bounded(page_layout(catalog), CATALOG_BROADCAST_MAX)
     nums = F.regexp_extract_all(F.col("line"), F.lit(NUMBER_PATTERN), 0)
     src = (lines.where(F.col("doc_id").startswith(doc_prefix))
            .join(layout, "page_no", "inner")
@@ -145,7 +148,7 @@ def unpivot_strided(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The count is the integer part of the number (cast through double).
     """
-    cat = F.broadcast(catalog.select("page_no", "position", "complaint_type_clean"))
+    cat = broadcast_if_bounded(catalog.select("page_no", "position", "complaint_type_clean"), CATALOG_BROADCAST_MAX)
     cells = rows.join(cat, "page_no", "inner")
     value = F.get(F.col("nums"), F.lit(1) + F.lit(TRIPLET) * F.col("position"))
     return cells.select("region_slug", "serial", "complaint_type_clean",

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from riskgrid import profile as P
 from riskgrid.functions.numeric import band_ge, band_le
-from riskgrid.operators.reports import catalog_keys
+from riskgrid.operators.reports import CATALOG_BROADCAST_MAX, catalog_keys
+from riskgrid.operators.spatial import broadcast_if_bounded
 
 GRID_KEY = ["city", "day_of_week", "hour", "area_context", "complaint_type_clean"]
 
@@ -174,8 +175,8 @@ def city_category_base(infra: DataFrame, totals: DataFrame, leaves: DataFrame, c
     counts = leaves.select("city", "complaint_type_clean", "complaint_type_count", "complaint_type_share")
     tot = totals.select("city", "offences_2021", "offences_2022", "offences_2023", "population_lakhs",
                         "offence_rate_2023", "chargesheet_rate_2023", "offence_growth_21_23")
-    sev = F.broadcast(severity_table(catalog).select(
-        "complaint_type_clean", F.col("severity").alias("complaint_severity")))
+    sev = broadcast_if_bounded(severity_table(catalog).select(
+        "complaint_type_clean", F.col("severity").alias("complaint_severity")), CATALOG_BROADCAST_MAX)
     return (cc.join(counts, ["city", "complaint_type_clean"], "left")
             .join(tot, "city", "left")
             .join(sev, "complaint_type_clean", "left")

@@ -16,6 +16,7 @@ from riskgrid import profile as P
 from riskgrid.operators import profiling as PR
 from riskgrid.operators import quality as Q
 from riskgrid.operators.ranking import top_k_per_group
+from riskgrid.operators.spatial import broadcast_if_bounded
 from riskgrid.plans.common import Tables, store
 
 KEY_TEXT = ["city", "day_of_week", "area_context", "complaint_type_clean"]
@@ -23,6 +24,15 @@ REQUEST_KEYS = ["city", "day_of_week", "hour", "area_context", "complaint_type_c
 REQUEST_COLUMNS = ["request_id", "sent_at", "received_at"] + REQUEST_KEYS
 
 
+# Dimension tables (anchor cities, leaf categories) up to this many rows are
+# broadcast to the request scan; larger ones are joined by shuffle.
+DIMENSION_BROADCAST_MAX = 1_000_000
+
+
+def bounded(df: DataFrame) -> DataFrame:
+    return broadcast_if_bounded(df, DIMENSION_BROADCAST_MAX)
+
+
 def requests(spark: SparkSession, base: str) -> DataFrame:
     return Tables(spark, base).risk_requests
 
@@ -70,8 +80,8 @@ def intake_df(spark: SparkSession, base: str) -> DataFrame:
         F.lower(F.trim(F.col("city"))).alias("_city_key"),
         (F.col("city").isNull() | F.col("day_of_week").isNull() | F.col("hour").isNull()
          | F.col("area_context").isNull() | F.col("complaint_type_clean").isNull()).alias("_missing"))
-    n = (n.join(F.broadcast(cities), "_city_key", "left")
-         .join(F.broadcast(leaves), F.col("complaint_type_clean") == F.col("_leaf"), "left"))
+    n = (n.join(bounded(cities), "_city_key", "left")
+         .join(bounded(leaves), F.col("complaint_type_clean") == F.col("_leaf"), "left"))
     day = F.initcap(F.col("_day"))
     reason = (F.when(F.col("_missing"), F.lit("missing_field"))
               .when(F.col("_anchor_city").isNull(), F.lit("unknown_city"))
@@ -90,8 +100,8 @@ def exact_lookup_df(spark: SparkSession, base: str, reqs: DataFrame | None = Non
     r = reqs if reqs is not None else distinct_requests(requests(spark, base))
     cities = anchor_city_names(spark, base).select(F.col("city").alias("_c"), F.lit(True).alias("_c_ok"))
     leaves = leaf_keys(spark, base).select(F.col("complaint_type_clean").alias("_l"), F.lit(True).alias("_l_ok"))
-    j = (r.join(F.broadcast(cities.distinct()), F.col("city") == F.col("_c"), "left")
-         .join(F.broadcast(leaves.distinct()), F.col("complaint_type_clean") == F.col("_l"), "left"))
+    j = (r.join(bounded(cities.distinct()), F.col("city") == F.col("_c"), "left")
+         .join(bounded(leaves.distinct()), F.col("complaint_type_clean") == F.col("_l"), "left"))
     found = (F.coalesce(F.col("_c_ok"), F.lit(False)) & F.coalesce(F.col("_l_ok"), F.lit(False))
              & F.coalesce(F.col("day_of_week").isin(P.DAYS), F.lit(False))
              & F.coalesce(F.col("hour").isin(P.HOURS), F.lit(False))
@@ -128,7 +138,7 @@ def lookup_case_insensitive(spark: SparkSession, base: str) -> DataFrame:
     j = r
     for d, col, tag in [(cities, "city", "city"), (days, "day_of_week", "day"), (areas, "area_context", "area"),
                         (leaves, "complaint_type_clean", "cat")]:
-        j = j.join(F.broadcast(d), F.lower(F.col(col)) == F.col(f"_{tag}_k"), "left")
+        j = j.join(bounded(d), F.lower(F.col(col)) == F.col(f"_{tag}_k"), "left")
     hit = (F.col("_city").isNotNull() & F.col("_day").isNotNull() & F.col("_area").isNotNull()
            & F.col("_cat").isNotNull() & F.coalesce(F.col("hour").isin(P.HOURS), F.lit(False)))
     return j.select("request_id",
