@@ -51,3 +51,30 @@ def test_clipped_segment_length(spark):
                                                           5.0)).collect()]
     for (ax, ay, bx, by), g in zip(segs, got):
         assert abs(g - sampled_inside(ax, ay, bx, by, 5.0)) < 1e-3
+
+
+def meridian_arc(lat_deg, steps=20000):
+    """Ellipsoid meridian arc length from the equator, by Simpson integration of the curvature radius."""
+    a, f = 6378137.0, 1 / 298.257223563
+    e2 = f * (2 - f)
+    phi = math.radians(lat_deg)
+    h = phi / steps
+
+    def rho(x):
+        return a * (1 - e2) / (1 - e2 * math.sin(x) ** 2) ** 1.5
+
+    s = rho(0) + rho(phi) + sum((4 if i % 2 else 2) * rho(i * h) for i in range(1, steps))
+    return s * h / 3
+
+
+def test_utm_on_central_meridian(spark):
+    # Made-up anchors on the zone-43 central meridian (75 E).
+    lats = [0.0, 10.0, 30.0, 60.0]
+    a = spark.createDataFrame([(f"c{i}", lat, 75.0) for i, lat in enumerate(lats)],
+                              "city string, latitude double, longitude double")
+    rows = {r.city: r for r in SP.project_anchors(a).collect()}
+    for i, lat in enumerate(lats):
+        r = rows[f"c{i}"]
+        assert r.epsg == 32643
+        assert abs(r.easting - 500000.0) < 1e-6
+        assert abs(r.northing - 0.9996 * meridian_arc(lat)) < 0.01
