@@ -319,3 +319,37 @@ SELECT request_id,
        CASE WHEN hit THEN complaint_type_clean END AS complaint_type_clean
 FROM j
 """
+
+REQUEST_INTAKE_SQL = f"""
+WITH r AS (
+    SELECT request_id, received_at, city, day_of_week, hour, area_context, complaint_type_clean,
+           row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS k
+    FROM risk_requests
+),
+cities AS (SELECT lower(city) AS key, min(city) AS anchor FROM city_anchors GROUP BY lower(city)),
+leaves AS (SELECT DISTINCT complaint_type_clean AS leaf FROM offence_catalog WHERE NOT is_rollup),
+n AS (
+    SELECT r.request_id, r.received_at, trim(r.city) AS city_in, c.anchor,
+           upper(left(lower(trim(r.day_of_week)), 1)) || substr(lower(trim(r.day_of_week)), 2) AS day_of_week,
+           r.hour, lower(trim(r.area_context)) AS area_context,
+           lower(trim(r.complaint_type_clean)) AS complaint_type_clean,
+           r.city IS NULL OR r.day_of_week IS NULL OR r.hour IS NULL OR r.area_context IS NULL
+           OR r.complaint_type_clean IS NULL AS missing
+    FROM r LEFT JOIN cities c ON c.key = lower(trim(r.city))
+    WHERE r.k = 1
+),
+checked AS (
+    SELECT n.*,
+           CASE WHEN missing THEN 'missing_field'
+                WHEN anchor IS NULL THEN 'unknown_city'
+                WHEN NOT list_contains({_DAYS_SQL}, day_of_week) THEN 'bad_day'
+                WHEN NOT list_contains({_HOURS_SQL}, hour) THEN 'off_grid_hour'
+                WHEN NOT list_contains({_AREAS_SQL}, area_context) THEN 'bad_area'
+                WHEN complaint_type_clean NOT IN (SELECT leaf FROM leaves) THEN 'unknown_category'
+           END AS reason
+    FROM n
+)
+SELECT request_id, received_at, coalesce(anchor, city_in) AS city, day_of_week, hour, area_context,
+       complaint_type_clean, reason IS NULL AS accepted, reason
+FROM checked
+"""
