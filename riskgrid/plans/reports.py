@@ -156,7 +156,7 @@ def top_cities_per_category(spark: SparkSession, base: str, categories=None, k:
     return r.select("complaint_type_clean", "rank", "city", "complaint_type_count")
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 
 REPORT_PAGE_LINES_SQL = r"""
 WITH pages AS (SELECT DISTINCT doc_id, page_no, text FROM report_pages WHERE text IS NOT NULL),

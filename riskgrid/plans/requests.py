@@ -214,7 +214,7 @@ def request_domain_check(spark: SparkSession, base: str) -> DataFrame:
             .unionByName(Q.check_domain(r, "area_context", P.AREAS)))
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what the profiling jobs above return.
 

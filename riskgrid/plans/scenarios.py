@@ -319,7 +319,7 @@ def cascading_options(spark: SparkSession, base: str, selections=None) -> DataFr
     return res
 
 
-# ----------------------------------------------------------------------------- reference SQL
+# ----------------------------------------------------------------------------- DuckDB statements
 
 SEVERITY_MAPPING_REPORT_SQL = """
 SELECT complaint_type_clean, CAST(coalesce(severity, 1) AS INTEGER) AS severity, severity IS NOT NULL AS mapped
