@@ -78,3 +78,36 @@ def test_utm_on_central_meridian(spark):
         assert r.epsg == 32643
         assert abs(r.easting - 500000.0) < 1e-6
         assert abs(r.northing - 0.9996 * meridian_arc(lat)) < 0.01
+
+
+def test_utm_symmetric_about_central_meridian(spark):
+    # Made-up anchors mirrored about 75 E, all inside zone 43 (72..78 E).
+    pts = [(f"{s}{i}", lat, 75.0 + s_sign * dlon)
+           for i, (lat, dlon) in enumerate([(12.9, 2.6), (28.6, 1.0), (45.0, 2.9)])
+           for s, s_sign in (("e", 1), ("w", -1))]
+    a = spark.createDataFrame(pts, "city string, latitude double, longitude double")
+    rows = {r.city: r for r in SP.project_anchors(a).collect()}
+    for i in range(3):
+        e, w = rows[f"e{i}"], rows[f"w{i}"]
+        assert e.epsg == w.epsg == 32643
+        assert abs((e.easting - 500000.0) + (w.easting - 500000.0)) < 1e-6
+        assert abs(e.northing - w.northing) < 1e-6
+        assert e.easting > 500000.0
+
+
+def test_utm_point_scale_off_meridian(spark):
+    # Two made-up anchors 0.0001 degree apart in latitude, 2.6 degrees east of the central meridian.
+    lat, lon, d = 12.9, 77.6, 1e-4
+    a = spark.createDataFrame([("s", lat, lon), ("n", lat + d, lon)], "city string, latitude double, longitude double")
+    rows = {r.city: r for r in SP.project_anchors(a).collect()}
+    planar = math.hypot(rows["n"].easting - rows["s"].easting, rows["n"].northing - rows["s"].northing)
+    a_, f = 6378137.0, 1 / 298.257223563
+    e2 = f * (2 - f)
+    phi = math.radians(lat + d / 2)
+    w = 1 - e2 * math.sin(phi) ** 2
+    rho, nu = a_ * (1 - e2) / w ** 1.5, a_ / math.sqrt(w)
+    ground = rho * math.radians(d)
+    x = ((rows["s"].easting + rows["n"].easting) / 2 - 500000.0) / 0.9996
+    r2 = rho * nu
+    k = 0.9996 * (1 + x * x / (2 * r2) + x ** 4 / (24 * r2 * r2))
+    assert abs(planar / ground - k) < 2e-6
