@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskgrid.llm.tables import stored
 
-HEAD_GRAMS = 1 << 21   # n-grams sent to every task: 48 MB at most
+HEAD_GRAMS = 1 << 20   # n-grams sent to every task: 64 MB at most
 RARE_BITS = 26         # log2 of the bits that mark the other n-grams: 8 MB
 BLOCK = 1 << 19        # characters handled at once in a task
 UNKNOWN = np.array([np.nan, 0], np.float32)
@@ -231,13 +231,7 @@ def score_texts(texts: DataFrame, model: DataFrame, order: int, floor: float = 0
     """
     spark = texts.sparkSession
     head, rare = frequent_grams(model, head_grams)
-    rows = head.select("gram", F.col("value").cast("float"), F.col("backoff").cast("float")).toPandas()
-    known = Lookup(gram_keys(rows["gram"]), rows["value"].to_numpy(np.float32), rows["backoff"].to_numpy(np.float32))
-    marks = None
-    if rare is not None:
-        rare = stored(rare, "rare_grams")
-        marks = _marks(rare)
-    del rows
+    known, marks = lookup(head), None if rare is None else _marks(stored(rare, "rare_grams"))
     shared = spark.sparkContext.broadcast((known, marks))
     kept = [c for c in texts.columns if c != "text"]
     schema = ", ".join([*(f"`{c}` {t}" for c, t in texts.dtypes if c != "text"),
@@ -251,16 +245,10 @@ def score_texts(texts: DataFrame, model: DataFrame, order: int, floor: float = 0
             unsure = [[] for _ in range(len(batch))] if marked is not None else None
             for codes, owner, ends in blocks(batch["text"], order):
                 key = keys(codes, order)
-                gain = _back_off(table, key, ends, order, floor)
-                if marked is not None:
-                    maybe = np.zeros(len(ends), bool)
-                    for k in range(order):
-                        maybe |= _is_marked(marked, key[k][ends])
-                        if k < order - 1:
-                            maybe |= _is_marked(marked, key[k][ends - 1])
-                    gain[maybe] = 0
-                    for end in ends[maybe]:
-                        unsure[owner[end]].append(codes[end + 1 - order:end + 1].tobytes().decode("utf-32-le", "surrogatepass"))
+                gain, open_ = _back_off(table, marked, key, ends, order, floor)
+                for end in ends[open_]:
+                    gram = codes[end + 1 - order:end + 1].tobytes()
+                    unsure[owner[end]].append(gram.decode("utf-32-le", "surrogatepass"))
                 total += np.bincount(owner[ends], gain, len(batch))
                 symbols += np.bincount(owner[ends], minlength=len(batch))
             yield batch[kept].assign(total=total, symbols=symbols, row=row + np.arange(len(batch)), rare=unsure)
@@ -278,17 +266,41 @@ def score_texts(texts: DataFrame, model: DataFrame, order: int, floor: float = 0
             .withColumn("total", F.col("total") + F.coalesce("extra", F.lit(0.0))).drop("row", "rare", "extra"))
 
 
-def _back_off(table: Lookup, key: list[np.ndarray], ends: np.ndarray, order: int, floor: float) -> np.ndarray:
-    gain, left = np.zeros(len(ends)), np.arange(len(ends))
+def lookup(grams: DataFrame) -> Lookup:
+    """The table of ``grams``; the tasks turn the n-grams into keys, so only numbers travel."""
+    def number(batches):
+        for batch in batches:
+            yield batch[["value", "backoff"]].assign(key=gram_keys(batch["gram"]).view(np.int64))
+
+    backoff = "backoff" if "backoff" in grams.columns else F.lit(0.0).alias("backoff")
+    rows = (grams.select("gram", "value", backoff).mapInPandas(number, "key long, value float, backoff float")
+            .toPandas())
+    return Lookup(rows["key"].to_numpy(np.int64).view(np.uint64), rows["value"].to_numpy(np.float32),
+                  rows["backoff"].to_numpy(np.float32))
+
+
+def _back_off(table: Lookup, marks: np.ndarray | None, key: list[np.ndarray], ends: np.ndarray, order: int,
+              floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """The gain at each of ``ends``, and which of them depend on n-grams that may be among the rare ones."""
+    gain, open_, left = np.zeros(len(ends)), np.zeros(len(ends), bool), np.arange(len(ends))
     for k in range(order, 0, -1):
-        value = table.get(key[k - 1][ends[left]])[:, 0]
-        known = ~np.isnan(value)
-        gain[left[known]] += value[known]
-        left = left[~known]
+        here = key[k - 1][ends[left]]
+        value = table.get(here)[:, 0]
+        unknown = np.isnan(value)
+        gain[left[~unknown]] += value[~unknown]
+        left, here = left[unknown], here[unknown]
+        lent = table.get(key[k - 2][ends[left] - 1])[:, 1] if k > 1 else np.full(len(left), floor)
+        gain[left] += lent
+        if marks is not None:
+            rare = _is_marked(marks, here)
+            if k > 1:
+                rare |= (lent == 0) & _is_marked(marks, key[k - 2][ends[left] - 1])
+            open_[left[rare]] = True
+            left = left[~rare]
         if not len(left):
             break
-        gain[left] += table.get(key[k - 2][ends[left] - 1])[:, 1] if k > 1 else floor
-    return gain
+    gain[open_] = 0
+    return gain, open_
 
 
 def _marks(rare: DataFrame) -> np.ndarray:

@@ -20,7 +20,7 @@ from riskgrid.llm.tables import read, stored
 
 ORDER = 5
 PASSAGE = 10           # characters over which likelihoods are compared
-MOST_GRAMS = 1 << 21   # n-grams with class counts of their own; rarer ones only have the shared counts
+MOST_GRAMS = 1 << 20   # n-grams with class counts of their own; rarer ones only have the shared counts
 BINS = 400             # classes of the ratio to which the final curve is fitted
 
 
@@ -48,9 +48,7 @@ def peak_ratios(texts: DataFrame, model: DataFrame, order: int = ORDER, passage:
     Upper and lower case are alike. Empty and null texts have ratio 0.
     """
     frequent, _ = ngrams.frequent_grams(model, MOST_GRAMS)
-    rows = frequent.select("gram", F.col("value").cast("float")).toPandas()
-    table = ngrams.Lookup(ngrams.gram_keys(rows["gram"]), rows["value"].to_numpy(np.float32), np.zeros(len(rows)))
-    shared = texts.sparkSession.sparkContext.broadcast(table)
+    shared = texts.sparkSession.sparkContext.broadcast(ngrams.lookup(frequent))
     kept = [c for c in texts.columns if c not in ("text", "ratio")]
 
     def score(batches):
