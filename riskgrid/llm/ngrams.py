@@ -14,7 +14,7 @@ n-grams of a text may be among them, and only those are looked up with joins.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskgrid.llm.tables import stored
 
-HEAD_GRAMS = 1 << 20   # n-grams sent to every task: 64 MB at most
+HEAD_GRAMS = 1 << 19   # n-grams sent to every task: 8 MB
 RARE_BITS = 26         # log2 of the bits that mark the other n-grams: 8 MB
 BLOCK = 1 << 19        # characters handled at once in a task
 UNKNOWN = np.array([np.nan, 0], np.float32)
@@ -119,12 +119,15 @@ def shorter(counts: DataFrame) -> DataFrame:
     return counts.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
 
 
-def discounts(counts: DataFrame) -> list[float]:
-    """The modified Kneser-Ney discounts for n-grams seen once, twice and more often."""
-    row = counts.agg(*[F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
-    n = [max(1, x or 0) for x in row]
-    y = n[0] / (n[0] + 2 * n[1])
-    return [min(i + 1 - 1e-3, max(0.1, i + 1 - (i + 2) * y * n[i + 1] / n[i])) for i in range(3)]
+def discounts(counts: DataFrame) -> dict[int, list[float]]:
+    """Per n-gram length the modified Kneser-Ney discounts of n-grams seen once, twice and more often."""
+    found = {}
+    seen = [F.count(F.when(F.col("n") == i, 1)).alias(f"n{i}") for i in (1, 2, 3, 4)]
+    for length, *n in counts.groupBy(F.length("gram")).agg(*seen).collect():
+        n = [max(1, x) for x in n]
+        y = n[0] / (n[0] + 2 * n[1])
+        found[length] = [min(i + 1 - 1e-3, max(0.1, i + 1 - (i + 2) * y * n[i + 1] / n[i])) for i in range(3)]
+    return found
 
 
 def discounted(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -133,8 +136,10 @@ def discounted(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     Adds ``context`` (the n-gram without its last character), ``share`` and
     ``left``; the shares of a context and its left-over weight sum to 1.
     """
-    d = discounts(counts)
-    off = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+    off = F.lit(None).cast("double")
+    for length, d in discounts(counts).items():
+        by_count = F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+        off = F.when(F.length("gram") == length, by_count).otherwise(off)
     grams = counts.withColumn("context", F.expr("substring(gram, 1, length(gram) - 1)")).withColumn("off", off)
     contexts = grams.groupBy("context", *by).agg(F.sum("n").alias("total"), F.sum("off").alias("taken"))
     return (grams.join(contexts, ["context", *by])
@@ -145,41 +150,45 @@ def discounted(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
     """Interpolated modified Kneser-Ney model of ``counts``, n-grams of ``order`` characters.
 
-    Every length is joined with the next shorter one by its last characters, so
-    no task needs the whole model. An empty table of counts gives an empty model.
+    Every length is joined with the shorter ones by its last characters, so no
+    task needs the whole model. An empty table of counts gives an empty model.
     """
-    levels = [counts]
+    levels = [counts.select("gram", "n")]
     for _ in range(order - 1):
-        levels.append(stored(shorter(levels[-1]), "gram_counts"))
-    below, model = None, []
-    for k, level in enumerate(reversed(levels), 1):
-        here = discounted(level)
-        if below is None:
-            kinds = 1 + level.count()
-            here = here.withColumn("p", F.col("share") + F.col("left") / kinds)
-        else:
-            shorter_p = below.select(F.col("gram").alias("suffix"), F.col("p").alias("p_suffix"))
-            here = (here.withColumn("suffix", F.expr("substring(gram, 2)")).join(shorter_p, "suffix")
-                    .withColumn("p", F.col("share") + F.col("left") * F.col("p_suffix")))
-            contexts = here.groupBy(F.col("context").alias("gram")).agg(F.first(F.log("left")).alias("backoff"))
-            # A context that only starts a text has no estimate of its own.
-            model.append(below.join(contexts, "gram", "full"))
-        below = stored(here.select("gram", "p", "n"), "gram_estimates")
-    model.append(below.withColumn("backoff", F.lit(0.0)))
-    return reduce(DataFrame.unionByName, [
-        m.select("gram", F.log("p").alias("value"), F.coalesce("backoff", F.lit(0.0)).alias("backoff"),
-                 # Only the starts of texts have no count of their own, and every text has them.
-                 F.coalesce("n", F.lit(1 << 40)).alias("n")) for m in model])
+        levels.append(shorter(levels[-1]))
+    shares = stored(discounted(stored(reduce(DataFrame.unionByName, levels), "gram_counts")), "gram_shares")
+    kinds = 1 + shares.where(F.length("gram") == 1).count()
+    values = []
+    for k in range(1, order + 1):
+        here, p = shares.where(F.length("gram") == k), F.lit(1.0 / kinds)
+        for j in range(1, k):
+            end = shares.where(F.length("gram") == j).select(F.col("gram").alias(f"end{j}"), F.col("share").alias(f"share{j}"),
+                                                             F.col("left").alias(f"left{j}"))
+            here = here.join(end, F.expr(f"right(gram, {j})") == F.col(f"end{j}"))
+            p = F.col(f"share{j}") + F.col(f"left{j}") * p
+        values.append(here.select("gram", "n", F.log(F.col("share") + F.col("left") * p).alias("value")))
+    contexts = (shares.where("context <> ''").groupBy(F.col("context").alias("gram"))
+                .agg(F.first(F.log("left")).alias("backoff")))
+    # Only the starts of texts are contexts without a count of their own, and every text has them.
+    return (reduce(DataFrame.unionByName, values).join(contexts, "gram", "full")
+            .select("gram", "value", F.coalesce("backoff", F.lit(0.0)).alias("backoff"),
+                    F.coalesce("n", F.lit(1 << 40)).alias("n")))
 
 
 class Lookup:
     """A hash table from n-gram keys to (value, backoff) in numpy arrays.
 
     An n-gram that has no value of its own has NaN there, as unknown ones do.
+    The table is built where it is first used, so only its entries travel.
     """
 
     def __init__(self, key: np.ndarray, value: np.ndarray, backoff: np.ndarray):
-        self.levels, left, turn = [], np.arange(len(key)), FACTOR
+        self.entries = key, value, backoff
+
+    @cached_property
+    def levels(self) -> list[tuple]:
+        (key, value, backoff), levels = self.entries, []
+        left, turn = np.arange(len(key)), FACTOR
         while len(left):
             bits = max(4, int(len(left) * 1.5).bit_length())
             slot = ((key[left] * turn) >> np.uint64(64 - bits)).astype(np.int64)
@@ -188,10 +197,11 @@ class Lookup:
             table[0][slot[first]] = key[left[first]]
             table[1][slot[first], 0] = value[left[first]]
             table[1][slot[first], 1] = backoff[left[first]]
-            self.levels.append((turn, np.uint64(64 - bits), *table))
+            levels.append((turn, np.uint64(64 - bits), *table))
             left = np.delete(left, first)
             with np.errstate(over="ignore"):
                 turn = turn * FACTOR | np.uint64(1)
+        return levels
 
     def get(self, key: np.ndarray) -> np.ndarray:
         """A row (value, backoff) for each key."""

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from riskgrid.llm import ngrams
 from riskgrid.llm.tables import read, stored
 
-ORDER = 5
+ORDER = 4
 PASSAGE = 10           # characters over which likelihoods are compared
-MOST_GRAMS = 1 << 20   # n-grams with class counts of their own; rarer ones only have the shared counts
+MOST_GRAMS = 1 << 19   # n-grams with class counts of their own; rarer ones only have the shared counts
 BINS = 400             # classes of the ratio to which the final curve is fitted
 
 
