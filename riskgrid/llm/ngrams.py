@@ -231,20 +231,21 @@ def frequent_grams(model: DataFrame, most: int) -> tuple[DataFrame, DataFrame |
     return model, None
 
 
-def score_texts(texts: DataFrame, model: DataFrame, order: int, floor: float = 0.0,
+def score_texts(texts: DataFrame, model: DataFrame, order: int, floor: float = 0.0, keep_text: bool = False,
                 head_grams: int = HEAD_GRAMS) -> DataFrame:
     """Add ``total`` (summed values of the n-grams) and ``symbols`` (characters) to each text.
 
     ``floor`` is the value of a character that the model has never seen. The
-    column ``text`` is dropped; the other columns stay. Null texts count as
+    column ``text`` only stays if asked for; the other columns do. Null texts count as
     empty: total 0, symbols 0.
     """
     spark = texts.sparkSession
     head, rare = frequent_grams(model, head_grams)
     known, marks = lookup(head), None if rare is None else _marks(stored(rare, "rare_grams"))
     shared = spark.sparkContext.broadcast((known, marks))
-    kept = [c for c in texts.columns if c != "text"]
-    schema = ", ".join([*(f"`{c}` {t}" for c, t in texts.dtypes if c != "text"),
+    texts = texts.drop("total", "symbols", "row", "rare")
+    kept = [c for c in texts.columns if keep_text or c != "text"]
+    schema = ", ".join([*(f"`{c}` {t}" for c, t in texts.dtypes if c in kept),
                         "total double", "symbols long", "row long", "rare array<string>"])
 
     def score(batches):

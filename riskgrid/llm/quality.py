@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.llm import ngrams
-from riskgrid.llm.tables import read, stored
+from riskgrid.llm.tables import join_ids, read, stored
 
 ORDER = 4
 QUANTILE = 0.99     # of trusted texts in a language
@@ -25,7 +25,7 @@ PRIOR = 100         # characters of ordinary text that every text is taken to ha
 
 
 def score_quality(documents: DataFrame, trusted: DataFrame, order: int = ORDER, quantile: float = QUANTILE,
-                  slack: float = SLACK) -> DataFrame:
+                  slack: float = SLACK, keep_text: bool = True) -> DataFrame:
     """Add ``perplexity``, ``threshold`` and ``kept`` to ``documents``.
 
     ``documents`` needs ``text`` and ``lang``; ``trusted`` has the same two
@@ -35,7 +35,8 @@ def score_quality(documents: DataFrame, trusted: DataFrame, order: int = ORDER,
     null texts have no perplexity and are rejected. A few words say little about
     a text, so every text counts as if ``PRIOR`` ordinary characters came with it. If no text is trusted,
     nothing can be judged and all texts that aren't empty are kept. Other
-    columns pass through; the new ones replace columns of the same names.
+    columns pass through, ``text`` only if asked for; the new ones replace
+    columns of the same names.
     """
     documents = documents.drop("perplexity", "threshold", "kept")
     trusted = trusted.select("text", "lang").where("text <> ''")
@@ -43,8 +44,8 @@ def score_quality(documents: DataFrame, trusted: DataFrame, order: int = ORDER,
     model = stored(ngrams.kneser_ney(stored(ngrams.count_grams(trusted.where(~aside), order), "gram_counts"), order),
                    "trusted_model")
 
-    def surprise(texts: DataFrame) -> DataFrame:
-        return ngrams.score_texts(texts, model, order, UNSEEN).withColumn("total", -F.col("total"))
+    def surprise(texts: DataFrame, keep_text: bool = False) -> DataFrame:
+        return ngrams.score_texts(texts, model, order, UNSEEN, keep_text).withColumn("total", -F.col("total"))
 
     unseen = stored(surprise(trusted.where(aside)), "trusted_surprise")
     usual = unseen.agg(F.percentile_approx(F.col("total") / F.col("symbols"), 0.5)).first()[0] or 0.0
@@ -52,25 +53,23 @@ def score_quality(documents: DataFrame, trusted: DataFrame, order: int = ORDER,
                         F.exp((F.col("total") + PRIOR * usual) / (F.col("symbols") + PRIOR)))
     limit = F.percentile_approx(perplexity, quantile, 10000) * slack
     by_lang = unseen.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("own"))
-    overall = unseen.agg(limit.alias("overall"))
-    names = documents.columns
-    texts = documents.withColumn("_text", F.col("text"))
-    scored = surprise(texts).withColumn("perplexity", perplexity).withColumnRenamed("_text", "text")
-    return (scored.join(F.broadcast(overall)).join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-            .withColumn("threshold", F.coalesce("own", "overall"))
+    overall = unseen.agg(limit).first()[0]
+    names = [c for c in documents.columns if keep_text or c != "text"]
+    return (surprise(documents, keep_text).withColumn("perplexity", perplexity)
+            .join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+            .withColumn("threshold", F.coalesce("own", F.lit(overall).cast("double")))
             .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("perplexity").isNotNull()))
             .select(*names, "perplexity", "threshold", "kept"))
 
 
 def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of the documents that a reviewer marked as good."""
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return documents.join(good, "doc_id", "left_semi").select("text", "lang")
+    return join_ids(documents, labels.where("quality = 1"), "left_semi").select("text", "lang")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity and verdict for every document: doc_id, lang, perplexity, threshold, kept."""
     documents = read(spark, folder, "documents")
     scored = score_quality(documents.select("doc_id", "lang", "text"),
-                           trusted_texts(documents, read(spark, folder, "labels")))
+                           trusted_texts(documents, read(spark, folder, "labels")), keep_text=False)
     return scored.select("doc_id", "lang", "perplexity", "threshold", "kept")

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskgrid.session import fresh_path, write_and_reload
 
 
+SENT_IDS = 1 << 20      # ids that are sent to every executor: some tens of MB
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table ``<folder>/<table>.parquet``; Spark opens the path, so any store works."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
@@ -19,3 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     stored files instead of running the plan again.
     """
     return write_and_reload(df, fresh_path(df.sparkSession, name))
+
+
+def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of wide ``rows`` with ``ids`` (doc_id).
+
+    Up to ``SENT_IDS`` ids go to the rows, which then stay where they are;
+    more are joined by a shuffle.
+    """
+    ids = stored(ids.select("doc_id").distinct(), "ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", how)

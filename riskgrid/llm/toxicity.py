@@ -90,8 +90,8 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, order: int = ORDER
     out). One labelled text in five, picked by its hash, fits the curve from
     ratios to probabilities; the others give the counts. Empty and null texts
     get the score of a text that speaks for neither class. Without any labelled
-    text every score is 0.5. Other columns pass through; the new ones replace
-    columns of the same names.
+    text every score is 0.5. ``text`` is dropped. Other columns pass through; the
+    new ones replace columns of the same names.
     """
     documents = documents.drop("score", "predicted", "ratio")
     labelled = labelled.select(F.lower("text").alias("text"), F.col("toxic").cast("int")).where("toxic is not null")
@@ -103,10 +103,9 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, order: int = ORDER
     bins = (known.groupBy((F.round(F.greatest(F.least("ratio", F.lit(4.0)), F.lit(-4.0)) * (BINS / 8)) / (BINS / 8)).alias("ratio"))
             .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toPandas())
     start, slope = fit_curve(bins)
-    scored = peak_ratios(documents.withColumn("_text", F.col("text")), model, order).withColumnRenamed("_text", "text")
-    return (scored.withColumn("score", 1 / (1 + F.exp(-(start + slope * F.col("ratio")))))
-            .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-            .select(*documents.columns, "score", "predicted"))
+    return (peak_ratios(documents, model, order)
+            .withColumn("score", 1 / (1 + F.exp(-(start + slope * F.col("ratio")))))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("ratio"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,5 +117,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = score_toxicity(documents, documents.join(labels, "doc_id"))
+    scored = score_toxicity(documents, documents.join(labels, "doc_id").select("text", "toxic"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
