@@ -60,17 +60,15 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """
     linked = stored(link_quotes(messages.drop("thread", "depth")), "linked_messages")
     # Where each reply's chain leads so far, and over how many steps.
-    chains = stored(linked.where("reply_to is not null").select("conv_id", "turn", F.col("reply_to").alias("thread"),
-                                                                F.lit(1).alias("depth")).distinct(), "reply_chains")
-    while True:
+    chains = stored(linked.where("reply_to is not null").select(
+        "conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+        .distinct(), "reply_chains")
+    while not chains.where("open").isEmpty():
         further = chains.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("_thread"),
-                                F.col("depth").alias("_depth"))
-        chains = stored(chains.join(further, ["conv_id", "thread"], "left").select(
+                                F.col("depth").alias("_depth"), F.col("open").alias("_open"))
+        longer = chains.where("open").drop("open").join(further, ["conv_id", "thread"], "left").select(
             "conv_id", "turn", F.coalesce("_thread", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_thread").isNotNull().alias("moved")),
-            "reply_chains")
-        if chains.where("moved").isEmpty():
-            break
-        chains = chains.drop("moved")
-    return (linked.join(chains.drop("moved"), ["conv_id", "turn"], "left")
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.coalesce("_open", F.lit(False)).alias("open"))
+        chains = stored(chains.where("not open").unionByName(longer), "reply_chains")
+    return (linked.join(chains.drop("open"), ["conv_id", "turn"], "left")
             .withColumn("thread", F.coalesce("thread", "turn")).withColumn("depth", F.coalesce("depth", F.lit(0))))

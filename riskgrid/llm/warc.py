@@ -66,11 +66,13 @@ def record(fields: dict[str, object], block: bytes) -> bytes:
     return VERSION + b"\r\n" + "\r\n".join(lines).encode() + b"\r\n\r\n" + block
 
 
-def page_records(page_id, url, payload: bytes, revisit: bool, unique: str, segment: int = SEGMENT) -> list[bytes]:
-    """The WARC records of one page; ``unique`` names the capture."""
+def page_records(page_id, url, payload: bytes, digest: str, revisit: bool, unique: str,
+                 segment: int = SEGMENT) -> list[bytes]:
+    """The WARC records of one page; ``digest`` is its SHA-1 in hex, ``unique`` names the capture."""
+    digest = base64.b32encode(bytes.fromhex(digest)).decode()
     name = lambda k: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{unique}/{k}')}>"
     fields = {"WARC-Date": DATE, "WARC-Target-URI": None if url is None else "".join(str(url).split()),
-              "WARC-Payload-Digest": f"sha1:{sha1(payload)}", "WARC-Page-ID": page_id}
+              "WARC-Payload-Digest": f"sha1:{digest}", "WARC-Page-ID": page_id}
     if revisit:
         return [record({"WARC-Type": "revisit", "WARC-Record-ID": name(1), **fields, "WARC-Profile": REVISIT}, b"")]
     block = HTTP + chunked(payload)
@@ -104,12 +106,13 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, segment: int
         task, row = TaskContext.get().partitionId(), 0
         folder = path.rsplit("/", 1)[-1]
         for batch in batches:
-            for page_id, url, payload, again in zip(batch["page_id"], batch["url"], batch["payload"], batch["revisit"]):
+            records = []
+            for page_id, url, payload, digest, again in batch.itertuples(index=False):
                 row += 1
-                yield pd.DataFrame({"record": page_records(page_id, url, payload, bool(again),
-                                                           f"{folder}/{task}/{row}", segment)})
+                records += page_records(page_id, url, payload, digest, again, f"{folder}/{task}/{row}", segment)
+            yield pd.DataFrame({"record": records})
 
-    kept = rows.join(latest, "sha1", "left").select(F.col("page_id").cast("string").alias("page_id"), "url", "payload",
+    kept = rows.join(latest, "sha1", "left").select(F.col("page_id").cast("string").alias("page_id"), "url", "payload", "sha1",
                                                     F.coalesce(revisit, F.lit(False)).alias("revisit"))
     # The text writer copies the bytes of a value and ends each record with an empty line.
     (kept.mapInPandas(write, "record binary").select(F.col("record").cast("string").alias("value"))
