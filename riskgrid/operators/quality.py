@@ -80,9 +80,9 @@ def check_group_completeness(df: DataFrame, group: str, member: str,
     """Per group, expected members without a row ('absent') and unexpected ones ('extra').
 
     ``groups`` and ``members`` are one-column tables of the expected values.
-    The expected pairs come from exploding the bounded member list per group.
+    The expected pairs come from exploding the list of members per group.
     """
-    mem = members.select(F.col(member)).distinct().limit(100_001)
+    mem = members.select(F.col(member)).distinct()
     arr = mem.agg(F.collect_list(F.col(member)).alias("m")).scalar()
     expected = groups.select(group).distinct().select(group, F.explode(arr).alias(member))
     observed = df.select(group, member).distinct()

@@ -21,8 +21,8 @@ STRIP_PATTERN = r"(?U)^\s+|\s+$"
 
 # City-wise table line: serial, name, three integers, three decimals.
 CITY_LINE_PATTERN = (
-    r"(?U)^(\d{1,2})\s+([\w\s\-]+?)\s+(\d+)\s+(\d+)\s+(\d+)\s+"
-    r"(\d+(?:\.\d*)?|\.\d+)\s+(\d+(?:\.\d*)?|\.\d+)\s+(\d+(?:\.\d*)?|\.\d+)$"
+    r"(?U)^([0-9]{1,2})\s+([\w\s\-]+?)\s+([0-9]+)\s+([0-9]+)\s+([0-9]+)\s+"
+    r"([0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+([0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+([0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 )
 # Unsigned numbers on a head-wise table line.
 NUMBER_PATTERN = r"\d+(?:\.\d+)?"
@@ -155,30 +155,22 @@ def unpivot_strided(rows: DataFrame, catalog: DataFrame) -> DataFrame:
                         value.try_cast("double").cast("bigint").alias("complaint_type_count"))
 
 
-def catalog_keys(catalog: DataFrame, leaves_only: bool = False, max_size: int = 10000):
-    """The catalog as one bounded array column (a scalar subquery).
+def catalog_keys(catalog: DataFrame, leaves_only: bool = False):
+    """The distinct catalog entries as one array column (a scalar subquery).
 
-    The array holds ``struct(complaint_type_original, complaint_type_clean)``
-    sorted by key; a catalog larger than ``max_size`` fails the query instead
-    of being inlined into every task.
+    The array holds ``struct(complaint_type_clean, complaint_type_original)``
+    sorted by key.
     """
-    c = catalog
-    if leaves_only:
-        c = c.where(~F.col("is_rollup"))
-    # At most max_size + 1 rows ever reach the single aggregating task.
-    c = c.select("complaint_type_clean", "complaint_type_original").limit(max_size + 1)
-    arr = F.sort_array(F.collect_set(F.struct(
-        F.col("complaint_type_clean"), F.col("complaint_type_original"))))
-    guarded = F.when(F.size(arr) <= max_size, arr).otherwise(
-        F.raise_error(F.lit(f"catalog larger than {max_size} entries")))
-    return c.agg(guarded.alias("cats")).scalar()
+    c = catalog.where(~F.col("is_rollup")) if leaves_only else catalog
+    arr = F.sort_array(F.collect_set(F.struct("complaint_type_clean", "complaint_type_original")))
+    return c.agg(arr.alias("cats")).scalar()
 
 
 def densify_counts(cells: DataFrame, anchors: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per distinct anchor city x catalog category; unparsed cells stay NULL.
 
     The entity comes from the anchor's serial in its region, not the printed
-    name. The catalog is expanded with ``explode`` from a bounded scalar
+    name. The catalog is expanded with ``explode`` from a scalar
     subquery, so no join produces the product.
     """
     a = (anchors.select("city", "region", "serial").distinct()

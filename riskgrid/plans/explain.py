@@ -22,12 +22,12 @@ def _grid(spark: SparkSession, base: str) -> DataFrame:
 
 def explain_factors(spark: SparkSession, base: str) -> DataFrame:
     """Per scenario: risk, mitigating and limitation factors of the serving rule set."""
-    return X.explain(_grid(spark, base), X.serving_topics(), SC.GRID_KEY)
+    return X.explain(_grid(spark, base), X.SERVING_RULES, SC.GRID_KEY)
 
 
 def explain_factors_brief(spark: SparkSession, base: str) -> DataFrame:
     """Per scenario: the same three lists from the batch rule set (other cut-offs and order)."""
-    return X.explain(_grid(spark, base), X.brief_topics(), SC.GRID_KEY)
+    return X.explain(_grid(spark, base), X.BRIEF_RULES, SC.GRID_KEY)
 
 
 def context_facts(spark: SparkSession, base: str) -> DataFrame:

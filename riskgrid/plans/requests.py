@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid import profile as P
+from riskgrid.operators.reports import STRIP_PATTERN
 from riskgrid.operators import profiling as PR
 from riskgrid.operators import quality as Q
 from riskgrid.operators.ranking import top_k_per_group
@@ -62,8 +63,13 @@ def _values(spark: SparkSession, name: str, values: list) -> DataFrame:
     return spark.createDataFrame([(v,) for v in values], f"{name} string")
 
 
+def _strip(c: str) -> Column:
+    """The value without white space of any kind around it."""
+    return F.regexp_replace(F.col(c), STRIP_PATTERN, "")
+
+
 def _norm(c: str) -> Column:
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(_strip(c))
 
 
 def intake_df(spark: SparkSession, base: str) -> DataFrame:
@@ -75,9 +81,9 @@ def intake_df(spark: SparkSession, base: str) -> DataFrame:
     leaves = leaf_keys(spark, base).select(F.col("complaint_type_clean").alias("_leaf"))
     n = r.select(
         "request_id", "received_at",
-        F.trim(F.col("city")).alias("_city_in"), _norm("day_of_week").alias("_day"), "hour",
+        _strip("city").alias("_city_in"), _norm("day_of_week").alias("_day"), "hour",
         _norm("area_context").alias("area_context"), _norm("complaint_type_clean").alias("complaint_type_clean"),
-        F.lower(F.trim(F.col("city"))).alias("_city_key"),
+        _norm("city").alias("_city_key"),
         (F.col("city").isNull() | F.col("day_of_week").isNull() | F.col("hour").isNull()
          | F.col("area_context").isNull() | F.col("complaint_type_clean").isNull()).alias("_missing"))
     n = (n.join(bounded(cities), "_city_key", "left")
@@ -329,13 +335,13 @@ WITH r AS (
 cities AS (SELECT lower(city) AS key, min(city) AS anchor FROM city_anchors GROUP BY lower(city)),
 leaves AS (SELECT DISTINCT complaint_type_clean AS leaf FROM offence_catalog WHERE NOT is_rollup),
 n AS (
-    SELECT r.request_id, r.received_at, trim(r.city) AS city_in, c.anchor,
-           upper(left(lower(trim(r.day_of_week)), 1)) || substr(lower(trim(r.day_of_week)), 2) AS day_of_week,
-           r.hour, lower(trim(r.area_context)) AS area_context,
-           lower(trim(r.complaint_type_clean)) AS complaint_type_clean,
+    SELECT r.request_id, r.received_at, regexp_replace(r.city, '^\\s+|\\s+$', '', 'g') AS city_in, c.anchor,
+           upper(left(lower(regexp_replace(r.day_of_week, '^\\s+|\\s+$', '', 'g')), 1)) || substr(lower(regexp_replace(r.day_of_week, '^\\s+|\\s+$', '', 'g')), 2) AS day_of_week,
+           r.hour, lower(regexp_replace(r.area_context, '^\\s+|\\s+$', '', 'g')) AS area_context,
+           lower(regexp_replace(r.complaint_type_clean, '^\\s+|\\s+$', '', 'g')) AS complaint_type_clean,
            r.city IS NULL OR r.day_of_week IS NULL OR r.hour IS NULL OR r.area_context IS NULL
            OR r.complaint_type_clean IS NULL AS missing
-    FROM r LEFT JOIN cities c ON c.key = lower(trim(r.city))
+    FROM r LEFT JOIN cities c ON c.key = lower(regexp_replace(r.city, '^\\s+|\\s+$', '', 'g'))
     WHERE r.k = 1
 ),
 checked AS (

@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgrid import profile as P
+from riskgrid.functions.numeric import round_half_even, safe_ratio
 from riskgrid.operators import scenarios as S
 from riskgrid.operators import splits as SP
 from riskgrid.operators.profiling import ordered_positions
 from riskgrid.operators.reports import catalog_keys
 from riskgrid.plans.common import Tables, store
-from riskgrid.session import materialize
+from riskgrid.session import fresh_path, materialize
+from riskgrid.sources.tables import csv_scan, csv_sink
 from riskgrid.plans.infrastructure import infrastructure_df
 from riskgrid.plans.reports import city_totals_df, leaf_counts_df
 
 GRID_KEY = S.GRID_KEY
 TARGET = "risk_level"
-LEAKAGE_COLUMNS = ["risk_score", "label_source", "complaint_type_original"]
+# The score and its components fix the label, so a model must not see them.
+LEAKAGE_COLUMNS = ["risk_score", "label_source", "complaint_type_original", *S.COMPONENTS]
 CATEGORICAL_FEATURES = ["city", "day_of_week", "time_bucket", "area_context", "complaint_type_clean",
                         "crowd_density"]
 NUMERIC_FEATURES = [
@@ -38,7 +41,12 @@ NUMERIC_FEATURES = [
     "retail_landuse_count_5km", "education_poi_count_5km",
     "lighting_score", "police_access_score", "transport_access_score", "urban_density_score",
     "complaint_severity", "street_light_available",
-] + [c for c in S.COMPONENTS]
+]
+PUBLISHED_COLUMNS = [
+    *CATEGORICAL_FEATURES[:5], "crowd_density", *NUMERIC_FEATURES[:27], "lighting_data_available",
+    "lighting_score", "police_access_score", "transport_access_score", "urban_density_score", "complaint_severity",
+    TARGET,
+]
 LOCATION_COLUMNS = ["city", "latitude", "longitude"]
 SCHEMES = ["stratified", "group"]
 
@@ -81,7 +89,7 @@ def labelled_df(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------------------------------------- jobs
 
 def labelled_scenarios(spark: SparkSession, base: str) -> DataFrame:
-    """The labelled scenario grid (42 columns); writes the table."""
+    """The labelled scenario grid; writes the table."""
     return store(labelled_df(spark, base), "labelled_scenarios")
 
 
@@ -105,7 +113,6 @@ def city_time_risk_summary(spark: SparkSession, base: str) -> DataFrame:
         (F.count(F.lit(1)) * days).alias("scenarios"),
         *[(F.count_if(F.col("risk_level") == lv) * days).alias(f"{lv}_count") for lv in P.LEVELS],
         F.avg("risk_score").alias("mean"))
-    from riskgrid.functions.numeric import round_half_even
     return agg.select("city", "time_bucket", F.col("scenarios").cast("bigint").alias("scenarios"),
                       *[F.col(f"{lv}_count").cast("bigint").alias(f"{lv}_count") for lv in P.LEVELS],
                       round_half_even(F.col("mean"), 4).alias("mean_risk_score"))
@@ -163,6 +170,56 @@ def scenario_splits(spark: SparkSession, base: str) -> DataFrame:
     return stored.select(*GRID_KEY, "scheme", "split")
 
 
+def _with_schemes(rows: DataFrame, seed: int = SP.DEFAULT_SEED) -> DataFrame:
+    """``rows`` under both schemes, with ``scheme`` and ``split``."""
+    both = {"stratified": SP.stratified_split(rows, TARGET, GRID_KEY, seed), "group": SP.group_split(rows, "city", seed)}
+    parts = [d.select(*rows.columns, F.lit(name).alias("scheme"), "split") for name, d in both.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def split_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, cities and class balance of each split of both schemes; splits without rows included."""
+    rows = _with_schemes(labelled_df(spark, base).select(*GRID_KEY, TARGET))
+    found = (rows.groupBy("scheme", "split", "city").agg(
+                 F.count("*").alias("n"), *[F.count_if(F.col(TARGET) == lv).alias(lv) for lv in P.LEVELS])
+             .groupBy("scheme", "split").agg(F.sum("n").alias("rows"), F.array_sort(F.collect_set("city")).alias("cities"),
+                                             *[F.sum(lv).alias(f"{lv}_count") for lv in P.LEVELS]))
+    every = spark.createDataFrame([(s, p) for s in SCHEMES for p in SP.SPLITS], "scheme string, split string")
+    n = F.coalesce("rows", F.lit(0)).cast("bigint")
+    counts = {lv: F.coalesce(f"{lv}_count", F.lit(0)).cast("bigint") for lv in P.LEVELS}
+    return every.join(found, ["scheme", "split"], "left").select(
+        "scheme", "split", n.alias("rows"), F.coalesce(F.size("cities"), F.lit(0)).cast("bigint").alias("city_count"),
+        F.coalesce("cities", F.array().cast("array<string>")).alias("cities"),
+        *[c.alias(f"{lv}_count") for lv, c in counts.items()],
+        *[round_half_even(safe_ratio(c * 100.0, n), 2).alias(f"{lv}_pct") for lv, c in counts.items()])
+
+
+def published_training_df(spark: SparkSession, base: str) -> DataFrame:
+    """The training table as handed to other teams: 40 columns with the published names and order."""
+    t = training_df(spark, base).withColumnRenamed("street_light_available", "lighting_data_available")
+    return t.select(*PUBLISHED_COLUMNS)
+
+
+def csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the training table as CSV and return it as read back; fails if any row differs."""
+    rows = published_training_df(spark, base)
+    path = fresh_path(spark, "training_table_csv")
+    csv_sink(rows, path)
+    back = csv_scan(spark, path, rows.schema)
+    # Equal tables have equal row hashes, whatever the order of rows.
+    digest = [F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))]
+    if rows.agg(*digest).first() != back.agg(*digest).first():
+        raise ValueError(f"the CSV files in {path} differ from the training table")
+    return back
+
+
+def split_store_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Store the training rows under both schemes and load the whole-city scheme back."""
+    path = fresh_path(spark, "split_training_rows")
+    _with_schemes(published_training_df(spark, base)).write.partitionBy("scheme", "split").parquet(path)
+    return read_scheme(spark, path, "group").select(*PUBLISHED_COLUMNS, "split")
+
+
 def split_training_df(spark: SparkSession, base: str, location: bool = False, keep_key: bool = False,
                       seed: int = SP.DEFAULT_SEED) -> DataFrame:
     """Training rows under both split schemes: role columns, target, ``scheme``, ``split``.
@@ -224,7 +281,6 @@ def balanced_class_weights(spark: SparkSession, base: str) -> DataFrame:
 
 def scenario_context(spark: SparkSession, base: str) -> DataFrame:
     """Display context per city and leaf category (percentages, police km, lamps, severity)."""
-    from riskgrid.functions.numeric import round_half_even
     b = base_df(spark, base)
     return b.select(
         "city", "complaint_type_clean",
@@ -294,8 +350,10 @@ def dimension_domains(spark: SparkSession, base: str) -> DataFrame:
         + [("hour", i + 1, str(h)) for i, h in enumerate(P.HOURS)],
         "dimension string, position int, value string")
     out = ranked.select("dimension", "position", "value").unionByName(fixed)
-    return out.withColumn("label", F.when(F.col("dimension") == "complaint_type_clean",
-                                          display_label("value")).otherwise(F.col("value")))
+    names = t.offence_catalog.groupBy(F.lit("complaint_type_clean").alias("dimension"), F.col("complaint_type_clean").alias("value")
+                                      ).agg(F.min("complaint_type_original").alias("label"))
+    return (out.join(names, ["dimension", "value"], "left")
+            .select("dimension", "position", "value", F.coalesce("label", "value").alias("label")))
 
 
 def cascading_options(spark: SparkSession, base: str, selections=None) -> DataFrame:

@@ -38,21 +38,28 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Quotes are doubled, not escaped, and nothing is trimmed, so every text survives;
+# a null is an empty field and an empty text a quoted one.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+EMPTY = "\x00"          # stands for a quoted empty text while reading, which Spark else takes for a null
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
              columns: list[str] | None = None) -> DataFrame:
     """Read a headered CSV with a declared schema, optionally a column subset.
 
     Empty fields are missing values; a missing path is an error.
     """
-    df = (spark.read.schema(schema)
-          .option("header", True)
-          .option("mode", "FAILFAST")
-          .option("emptyValue", None)
-          .csv(path))
+    df = (spark.read.schema(schema).options(**CSV_OPTIONS)
+          .option("mode", "FAILFAST").option("multiLine", True)
+          .option("emptyValue", EMPTY).csv(path))
+    df = df.select(*[F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                     for c, t in df.dtypes])
     df = nan_to_null(df)
     return df.select(*columns) if columns else df
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a headered CSV, keeping the column order, into a new folder."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
