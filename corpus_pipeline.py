@@ -34,7 +34,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Documents without an id can't be told apart and stay.
     """
     groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle=3, max_bits=3)
-    return join_ids(docs, groups.where("doc_id <> component_id"), "left_anti").select(*docs.columns)
+    return join_ids(docs, groups.where("doc_id <> component_id").select("doc_id"), "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

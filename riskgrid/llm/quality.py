@@ -64,7 +64,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, order: int = ORDER,
 
 def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts of the documents that a reviewer marked as good."""
-    return join_ids(documents, labels.where("quality = 1"), "left_semi").select("text", "lang")
+    return join_ids(documents, labels.where("quality = 1").select("doc_id"), "left_semi").select("text", "lang")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,10 +26,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of wide ``rows`` with ``ids`` (doc_id).
+    """Join wide ``rows`` with ``ids``: doc_id and, for inner joins, what is known of it.
 
     Up to ``SENT_IDS`` ids go to the rows, which then stay where they are;
-    more are joined by a shuffle.
+    more are joined by a shuffle. Of repeated ids one counts.
     """
-    ids = stored(ids.select("doc_id").distinct(), "ids")
+    ids = stored(ids.dropDuplicates(["doc_id"]), "ids")
     return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", how)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.llm import ngrams
-from riskgrid.llm.tables import read, stored
+from riskgrid.llm.tables import join_ids, read, stored
 
 ORDER = 4
 PASSAGE = 10           # characters over which likelihoods are compared
@@ -117,5 +117,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    scored = score_toxicity(documents, documents.join(labels, "doc_id").select("text", "toxic"))
+    scored = score_toxicity(documents, join_ids(documents, labels, "inner").select("text", "toxic"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
