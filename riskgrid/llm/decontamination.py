@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskgrid.llm.tables import read, stored
+from riskgrid.llm.tables import map_texts, read, stored
 
 WINDOW = 10
 PASS_ITEMS = 20_000     # benchmark items searched for in one pass over the documents
@@ -99,30 +99,27 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     spark = documents.sparkSession
     kept = [c for c in documents.columns if c not in ("n_words", "spans", "items")]
     found = documents.select(*kept, F.lit(None).cast("array<array<int>>").alias("spans"),
-                             F.lit(None).cast("array<string>").alias("items"), F.lit(0).cast("long").alias("n_words"))
-    names, kinds = found.columns, dict(found.dtypes)
-    schema = ", ".join(f"`{c}` {kinds[c]}" for c in names)
+                             F.lit(None).cast("array<string>").alias("items"))
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
     passes = max(1, -(-rows.count() // pass_items))
     for turn in range(passes):
         part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).toPandas()
         shared = spark.sparkContext.broadcast(searches(list(part.itertuples(index=False, name=None)), window))
 
-        def search(batches, shared=shared):
-            for batch in batches:
-                spans, items, counts = [], [], []
-                for text, old, names_ in zip(batch["_words"], batch["spans"], batch["items"]):
-                    text = words(text)
-                    hit = [] if old is None else [tuple(map(int, s)) for s in old]
-                    ids = set() if names_ is None else set(names_)
-                    for one in shared.value:
-                        one.find(text, hit, ids)
-                    spans.append([list(s) for s in merged(hit)])
-                    items.append(sorted(ids))
-                    counts.append(len(text))
-                yield batch.assign(spans=spans, items=items, n_words=np.array(counts, np.int64))[names]
-
-        found = found.withColumn("_words", F.col("text").cast("binary")).mapInPandas(search, schema)
+        def search(part, shared=shared):
+            spans, items, counts = [], [], []
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            for text, old, names in zip(texts, part.column("spans").to_pylist(), part.column("items").to_pylist()):
+                text, hit, ids = words(text), [tuple(s) for s in old or []], set(names or [])
+                for one in shared.value:
+                    one.find(text, hit, ids)
+                spans.append(merged(hit))
+                items.append(sorted(ids))
+                counts.append(len(text))
+            return [pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(items, pa.list_(pa.string())),
+                    pa.array(counts, pa.int64())]
+
+        found = map_texts(found, search, kept, "spans array<array<int>>, items array<string>, n_words long")
         if turn + 1 < passes:
             found = stored(found, "searched_documents")
     return found

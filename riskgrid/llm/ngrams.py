@@ -18,15 +18,16 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrid.llm.tables import stored
+from riskgrid.llm.tables import map_texts, stored
 
 HEAD_GRAMS = 1 << 19   # n-grams sent to every task: 8 MB
 RARE_BITS = 26         # log2 of the bits that mark the other n-grams: 8 MB
-BLOCK = 1 << 19        # characters handled at once in a task
+BLOCK = 1 << 19        # characters whose n-grams a task counts at once
+SCORE_BLOCK = 1 << 17  # characters that a task scores at once
 UNKNOWN = np.array([np.nan, 0], np.float32)
 START = "\x02"         # stands before the first character of a text
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -245,30 +246,26 @@ def score_texts(texts: DataFrame, model: DataFrame, order: int, floor: float = 0
     shared = spark.sparkContext.broadcast((known, marks))
     texts = texts.drop("total", "symbols", "row", "rare")
     kept = [c for c in texts.columns if keep_text or c != "text"]
-    schema = ", ".join([*(f"`{c}` {t}" for c, t in texts.dtypes if c in kept),
-                        "total double", "symbols long", "row long", "rare array<string>"])
 
-    def score(batches):
+    def score(part):
         table, marked = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            total, symbols = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-            unsure = [[] for _ in range(len(batch))] if marked is not None else None
-            for codes, owner, ends in blocks(batch["text"], order):
-                key = keys(codes, order)
-                gain, open_ = _back_off(table, marked, key, ends, order, floor)
-                for end in ends[open_]:
-                    gram = codes[end + 1 - order:end + 1].tobytes()
-                    unsure[owner[end]].append(gram.decode("utf-32-le", "surrogatepass"))
-                total += np.bincount(owner[ends], gain, len(batch))
-                symbols += np.bincount(owner[ends], minlength=len(batch))
-            yield batch[kept].assign(total=total, symbols=symbols, row=row + np.arange(len(batch)), rare=unsure)
-            row += len(batch)
-
-    scored = texts.mapInPandas(score, schema)
+        n = part.num_rows
+        total, symbols = np.zeros(n), np.zeros(n, np.int64)
+        unsure = [[] for _ in range(n)]
+        for codes, owner, ends in blocks(part.column("text").to_pylist(), order, SCORE_BLOCK):
+            key = keys(codes, order)
+            gain, open_ = _back_off(table, marked, key, ends, order, floor)
+            for end in ends[open_]:
+                gram = codes[end + 1 - order:end + 1].tobytes()
+                unsure[owner[end]].append(gram.decode("utf-32-le", "surrogatepass"))
+            total += np.bincount(owner[ends], gain, n)
+            symbols += np.bincount(owner[ends], minlength=n)
+        return [total, symbols, pa.array(unsure, pa.list_(pa.string()))]
+
+    scored = map_texts(texts, score, kept, "total double, symbols long, rare array<string>")
     if rare is None:
-        return scored.drop("row", "rare")
-    scored = stored(scored, "scored_texts")
+        return scored.drop("rare")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored_texts")
     grams = scored.select("row", F.explode("rare").alias("gram")).groupBy("row", "gram").count()
     values = _joined_values(grams.select("gram").distinct(), model, order, floor)
     extra = (grams.join(values, "gram").groupBy("row")

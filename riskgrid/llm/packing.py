@@ -16,11 +16,12 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.llm.byte_tokens import tokenizer
-from riskgrid.llm.tables import read, stored
+from riskgrid.llm.tables import parts, read, stored
 
 BLOCK_PIECES = 1 << 14
 ISLANDS = 3
@@ -32,20 +33,23 @@ POPULATION = 4
 def cut_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenise ``text`` and cut it: doc_id, piece, start, length, ids_crc32. Null texts are empty."""
     def cut(batches):
-        for batch in batches:
+        for part in parts(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row, text in enumerate(part.column("text").to_pylist()):
                 ids = tokenizer(tokenizer_path).encode(text or "") + np.array([end_id], "<u4").tobytes()
                 n = len(ids) // 4
                 ends = range(n % capacity or capacity, n + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity)
                     start = 0 if piece == 0 else start
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end])))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((row, piece, start, end - start, zlib.crc32(ids[4 * start:4 * end])))
+            row, piece, *numbers = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()),
+                 *(pa.array(n, pa.int64()) for n in numbers)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select("doc_id", "text").mapInArrow(
         cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
 
 

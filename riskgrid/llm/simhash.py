@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskgrid.llm import blocking
 from riskgrid.llm.components import connected_components
-from riskgrid.llm.tables import read, stored
+from riskgrid.llm.tables import map_texts, read, stored
 
 SHINGLE = 3             # words
 MAX_BITS = 3            # differing bits of linked fingerprints
@@ -49,13 +49,10 @@ def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Replace ``text`` by ``fingerprint``, the 64 bits as a long."""
     kept = [c for c in documents.columns if c not in ("text", "fingerprint")]
 
-    def compute(batches):
-        for batch in batches:
-            bits = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
-            yield batch[kept].assign(fingerprint=bits.view(np.int64))
+    def compute(part):
+        return [np.array([fingerprint(t, shingle) for t in part.column("text").to_pylist()], np.uint64).view(np.int64)]
 
-    schema = ", ".join([*(f"`{c}` {t}" for c, t in documents.dtypes if c in kept), "fingerprint long"])
-    return documents.select(*kept, F.col("text").cast("binary").alias("text")).mapInPandas(compute, schema)
+    return map_texts(documents.select(*kept, F.col("text").cast("binary").alias("text")), compute, kept, "fingerprint long")
 
 
 def segment_counts(bits):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.llm import ngrams
-from riskgrid.llm.tables import join_ids, read, stored
+from riskgrid.llm.tables import join_ids, map_texts, read, stored
 
 ORDER = 4
 PASSAGE = 10           # characters over which likelihoods are compared
@@ -51,24 +51,21 @@ def peak_ratios(texts: DataFrame, model: DataFrame, order: int = ORDER, passage:
     shared = texts.sparkSession.sparkContext.broadcast(ngrams.lookup(frequent))
     kept = [c for c in texts.columns if c not in ("text", "ratio")]
 
-    def score(batches):
-        known = shared.value
-        for batch in batches:
-            peak = np.full(len(batch), -np.inf)
-            for codes, owner, ends in ngrams.blocks(batch["text"], order):
-                gain = np.nan_to_num(known.get(ngrams.keys(codes, order)[-1][ends])[:, 0].astype(float))
-                if not len(gain):
-                    continue
-                _, first, size = np.unique(owner[ends], return_index=True, return_counts=True)
-                so_far = np.concatenate([[0.0], np.cumsum(gain)])
-                at = np.arange(len(gain))
-                begin = np.maximum(at + 1 - passage, np.repeat(first, size))
-                best = np.maximum.reduceat((so_far[at + 1] - so_far[begin]) / passage, first)
-                np.maximum.at(peak, owner[ends][first], best)
-            yield batch[kept].assign(ratio=np.where(np.isfinite(peak), peak, 0.0))
-
-    schema = ", ".join([*(f"`{c}` {t}" for c, t in texts.dtypes if c in kept), "ratio double"])
-    return texts.select(*kept, F.lower("text").alias("text")).mapInPandas(score, schema)
+    def score(part):
+        known, peak = shared.value, np.full(part.num_rows, -np.inf)
+        for codes, owner, ends in ngrams.blocks(part.column("text").to_pylist(), order, ngrams.SCORE_BLOCK):
+            gain = np.nan_to_num(known.get(ngrams.keys(codes, order)[-1][ends])[:, 0].astype(float))
+            if not len(gain):
+                continue
+            _, first, size = np.unique(owner[ends], return_index=True, return_counts=True)
+            so_far = np.concatenate([[0.0], np.cumsum(gain)])
+            at = np.arange(len(gain))
+            begin = np.maximum(at + 1 - passage, np.repeat(first, size))
+            best = np.maximum.reduceat((so_far[at + 1] - so_far[begin]) / passage, first)
+            np.maximum.at(peak, owner[ends][first], best)
+        return [np.where(np.isfinite(peak), peak, 0.0)]
+
+    return map_texts(texts.select(*kept, F.lower("text").alias("text")), score, kept, "ratio double")
 
 
 def fit_curve(ratios: pd.DataFrame) -> tuple[float, float]:
