@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskgrid import profile as P
 from riskgrid.functions.numeric import round_half_even, safe_ratio
+from riskgrid.operators import profiling as PF
 from riskgrid.operators import scenarios as S
 from riskgrid.operators import splits as SP
 from riskgrid.operators.profiling import ordered_positions
@@ -213,6 +214,48 @@ def csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return back
 
 
+def audit(rows: DataFrame, label: str = TARGET) -> DataFrame:
+    """Shape, missing cells, class balance, text and numeric summaries of ``rows``.
+
+    One row per section, item and measure; ``top_value`` is only set beside
+    ``top_count``. A column without values has counts of 0 and nulls for the
+    rest. The three column reports are also written.
+    """
+    def long(report: DataFrame, section: str, item: str, measures: list[str], top=F.lit(None)) -> DataFrame:
+        wide = report.select(F.lit(section).alias("section"), F.col(item).alias("item"), top.cast("string").alias("top"),
+                             *[F.col(m).cast("double").alias(m) for m in measures])
+        return (wide.unpivot(["section", "item", "top"], measures, "measure", "value")
+                .select("section", "item", "measure", "value", F.when(F.col("measure") == "top_count", F.col("top")).alias("top_value")))
+
+    def with_all(report: DataFrame, cols: list[str], counts: list[str]) -> DataFrame:
+        every = missing.where(F.col("column_name").isin(cols)).select("column_name")
+        return every.join(report, "column_name", "left").fillna(0, counts)
+
+    texts = PF.string_columns(rows)
+    numbers = [c for c in rows.columns if c not in texts]
+    shape = (PF.duplicate_row_count(rows, "all").withColumnRenamed("total_rows", "rows")
+             .withColumn("columns", F.lit(len(rows.columns))))
+    missing = store(PF.missing_counts(rows), "missing_values")
+    classes = rows.groupBy(label).agg(F.count("*").alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))     # a handful of classes
+    classes = classes.withColumn("percent", round_half_even(100.0 * F.col("rows") / total, 2)).where(F.col(label).isNotNull())
+    text_report = store(with_all(PF.categorical_summary(rows, texts), texts, ["distinct_values", "top_count"]), "text_summary")
+    as_doubles = rows.select(F.lit("all").alias("_table"), *[F.col(c).cast("double").alias(c) for c in numbers])
+    number_report = store(with_all(PF.numeric_summary(as_doubles, "_table", numbers).drop("_table"), numbers, ["count"]),
+                          "numeric_summary")
+    return (long(shape, "table", "table_name", ["rows", "columns", "duplicate_rows"])
+            .unionByName(long(missing, "missing", "column_name", ["missing"]))
+            .unionByName(long(classes, "class", label, ["rows", "percent"]))
+            .unionByName(long(text_report, "text", "column_name", ["distinct_values", "top_count"], F.col("top_value")))
+            .unionByName(long(number_report, "numeric", "column_name",
+                              ["count", "mean", "std", "min", "q25", "q50", "q75", "max"])))
+
+
+def training_table_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Audit of the published training table, before any model is fitted to it."""
+    return audit(store(published_training_df(spark, base), "audited_training_table"))
+
+
 def split_store_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Store the training rows under both schemes and load the whole-city scheme back."""
     path = fresh_path(spark, "split_training_rows")

@@ -46,3 +46,19 @@ def test_labels_come_from_the_catalog(spark, small_dir):
 def test_white_space_never_matters_for_intake(spark):
     df = spark.createDataFrame([("\tMeravali \n",)], "city string")
     assert df.select(rq._norm("city")).first()[0] == "meravali"
+
+
+def test_audit_of_a_small_table(spark):
+    rows = [("a", 1, None, None, "low"), ("a", 1, None, None, "low"), ("b", 2, None, None, "high"), (None, 4, None, None, None)]
+    found = sc.audit(spark.createDataFrame(rows, "name string, n int, x double, note string, risk_level string"))
+    got = {tuple(r[:3]): (r["value"], r["top_value"]) for r in found.collect()}
+    assert len(got) == found.count() == 3 + 5 + 4 + 6 + 16
+    value = {k: v[0] for k, v in got.items()}
+    assert [value["table", "all", m] for m in ("rows", "columns", "duplicate_rows")] == [4, 5, 1]
+    assert [value["missing", c, "missing"] for c in ("name", "n", "x", "note")] == [1, 0, 4, 4]
+    assert (value["class", "low", "rows"], value["class", "low", "percent"], value["class", "high", "percent"]) == (2, 50, 25)
+    assert got["text", "name", "top_count"] == (2, "a") and got["text", "note", "top_count"] == (0, None)
+    assert got["text", "name", "distinct_values"] == (2, None)
+    measures = ["count", "mean", "min", "q25", "q50", "q75", "max"]
+    assert [value["numeric", "n", m] for m in measures] == [4, 2, 1, 1, 1.5, 2.5, 4]
+    assert [value["numeric", "x", m] for m in measures] == [0] + [None] * 6
