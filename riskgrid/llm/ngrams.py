@@ -242,7 +242,7 @@ def score_texts(texts: DataFrame, model: DataFrame, order: int, floor: float = 0
     """
     spark = texts.sparkSession
     head, rare = frequent_grams(model, head_grams)
-    known, marks = lookup(head), None if rare is None else _marks(stored(rare, "rare_grams"))
+    known, marks = lookup(head), None if rare is None else rare_marks(stored(rare, "rare_grams"))
     shared = spark.sparkContext.broadcast((known, marks))
     texts = texts.drop("total", "symbols", "row", "rare")
     kept = [c for c in texts.columns if keep_text or c != "text"]
@@ -300,9 +300,9 @@ def _back_off(table: Lookup, marks: np.ndarray | None, key: list[np.ndarray], en
         lent = table.get(key[k - 2][ends[left] - 1])[:, 1] if k > 1 else np.full(len(left), floor)
         gain[left] += lent
         if marks is not None:
-            rare = _is_marked(marks, here)
+            rare = is_marked(marks, here)
             if k > 1:
-                rare |= (lent == 0) & _is_marked(marks, key[k - 2][ends[left] - 1])
+                rare |= (lent == 0) & is_marked(marks, key[k - 2][ends[left] - 1])
             open_[left[rare]] = True
             left = left[~rare]
         if not len(left):
@@ -311,7 +311,7 @@ def _back_off(table: Lookup, marks: np.ndarray | None, key: list[np.ndarray], en
     return gain, open_
 
 
-def _marks(rare: DataFrame) -> np.ndarray:
+def rare_marks(rare: DataFrame) -> np.ndarray:
     """One bit for each rare n-gram, in a table of ``2 ** RARE_BITS`` bits."""
     def slots(batches):
         for batch in batches:
@@ -325,7 +325,7 @@ def _marks(rare: DataFrame) -> np.ndarray:
     return marks
 
 
-def _is_marked(marks: np.ndarray, key: np.ndarray) -> np.ndarray:
+def is_marked(marks: np.ndarray, key: np.ndarray) -> np.ndarray:
     slot = key * FACTOR >> np.uint64(64 - RARE_BITS)
     return (marks[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from riskgrid.llm.tables import join_ids, map_texts, read, stored
 
 ORDER = 4
 PASSAGE = 10           # characters over which likelihoods are compared
-MOST_GRAMS = 1 << 19   # n-grams with class counts of their own; rarer ones only have the shared counts
 BINS = 400             # classes of the ratio to which the final curve is fitted
 
 
@@ -42,19 +42,61 @@ def ratio_model(counts: DataFrame, order: int = ORDER) -> DataFrame:
                     F.col("n_both").alias("n")))
 
 
-def peak_ratios(texts: DataFrame, model: DataFrame, order: int = ORDER, passage: int = PASSAGE) -> DataFrame:
+def with_rare_values(texts: DataFrame, rare: DataFrame, order: int) -> DataFrame:
+    """Add ``own``: the n-grams of ``text`` that are among the ``rare`` ones, with their values.
+
+    The model's rare n-grams stay distributed; a bit table of fixed size keeps
+    most other n-grams out of the join. Equal texts have equal hashes, and a
+    value belongs to its n-gram alone, so texts that share a hash by chance
+    only get entries they don't need.
+    """
+    rare = stored(rare.select("gram", "value"), "rare_ratios")
+    marks = texts.sparkSession.sparkContext.broadcast(ngrams.rare_marks(rare))
+    texts = texts.withColumn("_text", F.xxhash64("text"))
+
+    def candidates(part):
+        found = [set() for _ in range(part.num_rows)]
+        for codes, owner, ends in ngrams.blocks(part.column("text").to_pylist(), order, ngrams.SCORE_BLOCK):
+            for end in ends[ngrams.is_marked(marks.value, ngrams.keys(codes, order)[-1][ends])]:
+                found[owner[end]].add(codes[end + 1 - order:end + 1].tobytes().decode("utf-32-le", "surrogatepass"))
+        return [pa.array([list(grams) for grams in found], pa.list_(pa.string()))]
+
+    own = (map_texts(texts.select("_text", "text"), candidates, ["_text"], "grams array<string>")
+           .select("_text", F.explode("grams").alias("gram")).distinct().join(rare, "gram")
+           .groupBy("_text").agg(F.collect_list(F.struct("gram", "value")).alias("own")))
+    return texts.join(own, "_text", "left").drop("_text")
+
+
+def peak_ratios(texts: DataFrame, model: DataFrame, order: int = ORDER, passage: int = PASSAGE,
+                head_grams: int = ngrams.HEAD_GRAMS) -> DataFrame:
     """Add ``ratio``: the highest log-likelihood ratio per character of any passage in ``text``.
 
-    Upper and lower case are alike. Empty and null texts have ratio 0.
+    Upper and lower case are alike. Empty and null texts have ratio 0. Every
+    n-gram of the model counts: up to ``head_grams`` frequent ones are sent to
+    all tasks, the others are joined to the texts that hold them.
     """
-    frequent, _ = ngrams.frequent_grams(model, MOST_GRAMS)
+    frequent, rare = ngrams.frequent_grams(model, head_grams)
     shared = texts.sparkSession.sparkContext.broadcast(ngrams.lookup(frequent))
     kept = [c for c in texts.columns if c not in ("text", "ratio")]
+    texts = texts.select(*kept, F.lower("text").alias("text"))
+    rare_joined = rare is not None
+    if rare_joined:
+        texts = with_rare_values(texts, rare, order)
 
     def score(part):
         known, peak = shared.value, np.full(part.num_rows, -np.inf)
+        own = None
+        if rare_joined:
+            entries = part.column("own").flatten()
+            grams, values = (entries.field(i).to_pylist() for i in (0, 1))
+            key, first = np.unique(ngrams.gram_keys(grams), return_index=True)
+            own = ngrams.Lookup(key, np.array(values, np.float32)[first], np.zeros(len(key), np.float32))
         for codes, owner, ends in ngrams.blocks(part.column("text").to_pylist(), order, ngrams.SCORE_BLOCK):
-            gain = np.nan_to_num(known.get(ngrams.keys(codes, order)[-1][ends])[:, 0].astype(float))
+            key = ngrams.keys(codes, order)[-1][ends]
+            gain = known.get(key)[:, 0].astype(float)
+            if own is not None:
+                gain = np.where(np.isnan(gain), own.get(key)[:, 0], gain)
+            gain = np.nan_to_num(gain)
             if not len(gain):
                 continue
             _, first, size = np.unique(owner[ends], return_index=True, return_counts=True)
@@ -65,7 +107,7 @@ def peak_ratios(texts: DataFrame, model: DataFrame, order: int = ORDER, passage:
             np.maximum.at(peak, owner[ends][first], best)
         return [np.where(np.isfinite(peak), peak, 0.0)]
 
-    return map_texts(texts.select(*kept, F.lower("text").alias("text")), score, kept, "ratio double")
+    return map_texts(texts, score, kept, "ratio double")
 
 
 def fit_curve(ratios: pd.DataFrame) -> tuple[float, float]:

@@ -53,6 +53,16 @@ def test_toxicity_on_texts_not_learnt_from(table):
     assert {r["score"] for r in toxicity.score_toxicity(judged, learnt.where("false")).collect()} == {0.5}
 
 
+def test_toxicity_counts_rare_grams_too(table):
+    rows = [(i, prose(i, extra=("zorgwit",) if i % 3 == 0 else ()), int(i % 3 == 0)) for i in range(40)]   # a made-up insult
+    texts = table([*rows, (90, None, 0), (91, "", 0), (92, rows[0][1], 1), (93, "zorgwit " * 900, 1)], "id int, text string, toxic int")
+    model = toxicity.ratio_model(ngrams.count_grams(texts.where("id < 30"), 4, ("toxic",)), 4).persist()
+    whole = {r["id"]: r["ratio"] for r in toxicity.peak_ratios(texts, model).collect()}
+    split = {r["id"]: r["ratio"] for r in toxicity.peak_ratios(texts, model, head_grams=50).collect()}
+    assert whole.keys() == split.keys() and all(np.isclose(whole[i], split[i], rtol=1e-5) for i in whole)
+    assert whole[90] == whole[91] == 0 and whole[0] == whole[92]
+
+
 def test_site_lines(table):
     rows = [(i, "a.org", f"Menu\nstory {i}\n\nend {i}") for i in range(20)] + [(50, "b.org", "Menu\nstory"), (51, None, None), (52, "a.org", "")]
     out = {r["id"]: r for r in site_lines.drop_site_lines(table(rows, "id int, site string, text string"), "site").collect()}
