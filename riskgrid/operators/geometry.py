@@ -1,16 +1,16 @@
-"""Shape measures over exploded geometry.
+"""Shape measures over geometry arrays.
 
 Geometry arrives as ``parts: array<struct<role, coords: array<struct<lon, lat>>>>``.
-Instead of folding arrays with interpreted lambda functions, shapes are
-exploded to one row per segment (``posexplode`` of parts, then of vertex
-pairs); every measure is then plain arithmetic inside generated code, summed
-by a partial (map-side) aggregate. Exploded rows of one shape sit next to each
-other, so the map-side aggregate collapses them before any shuffle, and input
-that is already hash-partitioned by the shape key needs no shuffle at all.
+Centroids are sums over the vertices of one row and are computed inside that
+row: nothing is shuffled and the cost grows with the number of vertices.
+Measures that need single segments, such as the clipped road length, explode
+the geometry to one row per segment.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def _pairs(coords: Column) -> Column:
     """Consecutive vertex pairs ``struct(a, b)`` of a coordinate array."""
     m = F.greatest(F.size(coords) - F.lit(1), F.lit(0))
-    return F.arrays_zip(F.slice(coords, 1, m).alias("a"), F.slice(coords, 2, m).alias("b"))
+    return F.zip_with(F.slice(coords, 1, m), F.slice(coords, 2, m), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
 
 def explode_parts(df: DataFrame, parts: str = "parts") -> DataFrame:
@@ -33,95 +33,71 @@ def explode_segments(parts_df: DataFrame) -> DataFrame:
     """One row per segment of each part (``seg_no``, ``a``, ``b``).
 
     A part with fewer than two vertices keeps one row with NULL segment.
-    ``v0`` is the part's first vertex and ``v_last`` its last.
     """
     keep = [c for c in parts_df.columns if c != "coords"]
-    coords = F.col("coords")
-    return (parts_df.select(*keep,
-                            F.get(coords, 0).alias("v0"),
-                            F.get(coords, F.size(coords) - F.lit(1)).alias("v_last"),
-                            F.posexplode_outer(_pairs(coords)).alias("seg_no", "_seg"))
-            .select(*keep, "v0", "v_last", "seg_no",
-                    F.col("_seg.a").alias("a"), F.col("_seg.b").alias("b")))
+    return (parts_df.select(*keep, F.posexplode_outer(_pairs(F.col("coords"))).alias("seg_no", "_seg"))
+            .select(*keep, "seg_no", F.col("_seg.a").alias("a"), F.col("_seg.b").alias("b")))
+
+
+def sum_terms(items: Column, names: list[str], terms: Callable[[Column], list[Column]]) -> Column:
+    """A struct with the sum of each named term over the items of an array; NULL terms count as 0."""
+    start = F.struct(*[F.lit(0.0).alias(n) for n in names])
+    return F.aggregate(items, start, lambda acc, x: F.struct(*[
+        (acc[n] + F.coalesce(t, F.lit(0.0))).alias(n) for n, t in zip(names, terms(x))]))
 
 
-def part_sums(segments: DataFrame, keys: list[str], carry: list[str] | None = None) -> DataFrame:
+def part_sums(part: Column) -> Column:
     """Per part: length, length-weighted midpoints, shoelace sums and vertex sums.
 
     Shoelace terms are taken relative to the part's first vertex, which keeps
     the cross products small and avoids cancellation.
     """
-    ax, ay, bx, by = F.col("a.lon"), F.col("a.lat"), F.col("b.lon"), F.col("b.lat")
-    x0, y0 = F.col("v0.lon"), F.col("v0.lat")
-    has_seg = F.col("seg_no").isNotNull()
-    ln = F.hypot(bx - ax, by - ay)
-    cross = (ax - x0) * (by - y0) - (bx - x0) * (ay - y0)
-    first_row = F.col("seg_no").isNull() | (F.col("seg_no") == 0)
-    last = F.col("v_last")
-    # Vertices: each segment adds its start; the first row adds the part's last vertex.
-    v_n = (F.when(has_seg, F.lit(1.0)).otherwise(F.lit(0.0))
-           + F.when(first_row & last.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)))
-    v_x = F.coalesce(F.when(has_seg, ax), F.lit(0.0)) + F.coalesce(F.when(first_row, last["lon"]), F.lit(0.0))
-    v_y = F.coalesce(F.when(has_seg, ay), F.lit(0.0)) + F.coalesce(F.when(first_row, last["lat"]), F.lit(0.0))
-    z = F.lit(0.0)
-    carry = carry or []
-    rows = segments.select(
-        *keys, *carry, "part_no", "role", "v0",
-        F.when(has_seg, ln).otherwise(z).alias("len"),
-        F.when(has_seg, ln * (ax + bx) / F.lit(2.0)).otherwise(z).alias("lx"),
-        F.when(has_seg, ln * (ay + by) / F.lit(2.0)).otherwise(z).alias("ly"),
-        F.when(has_seg, cross).otherwise(z).alias("a2"),
-        F.when(has_seg, (ax + bx - F.lit(2.0) * x0) * cross).otherwise(z).alias("ax6"),
-        F.when(has_seg, (ay + by - F.lit(2.0) * y0) * cross).otherwise(z).alias("ay6"),
-        v_n.alias("vn"), v_x.alias("vx"), v_y.alias("vy"))
-    sums = ["len", "lx", "ly", "a2", "ax6", "ay6", "vn", "vx", "vy"]
-    return rows.groupBy(*keys, "part_no").agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.first("role", ignorenulls=True).alias("role"), F.first("v0", ignorenulls=True).alias("v0"),
-        *[F.sum(c).alias(c) for c in sums])
-
-
-def shape_centroids(df: DataFrame, keys: list[str], kind: str = "kind", parts: str = "parts",
-                    carry: list[str] | None = None) -> DataFrame:
-    """``keys``, ``kind``, ``carry``, ``centroid_lon``, ``centroid_lat`` for every row of ``df``.
-
-    ``carry`` columns (fixed per shape) ride through the aggregates, so the
-    caller needs no join back to the shape table.
+    coords = part["coords"]
+    v0 = F.get(coords, 0)
+
+    def segment(s: Column) -> list[Column]:
+        ax, ay, bx, by = s["a"]["lon"], s["a"]["lat"], s["b"]["lon"], s["b"]["lat"]
+        ln = F.hypot(bx - ax, by - ay)
+        cross = (ax - v0["lon"]) * (by - v0["lat"]) - (bx - v0["lon"]) * (ay - v0["lat"])
+        return [ln, ln * (ax + bx) / 2.0, ln * (ay + by) / 2.0, cross,
+                (ax + bx - 2.0 * v0["lon"]) * cross, (ay + by - 2.0 * v0["lat"]) * cross]
+
+    return F.struct(part["role"].alias("role"), v0.alias("v0"),
+                    sum_terms(_pairs(coords), ["len", "lx", "ly", "a2", "ax6", "ay6"], segment).alias("seg"),
+                    sum_terms(coords, ["n", "x", "y"], lambda v: [F.lit(1.0), v["lon"], v["lat"]]).alias("vertex"))
+
+
+def shape_sums(parts: Column) -> Column:
+    """Sums of all parts: length and midpoints, signed ring areas and centroids, vertices."""
+    def of_part(p: Column) -> list[Column]:
+        seg, v0, vertex = p["seg"], p["v0"], p["vertex"]
+        # Ring weight |a2| / 2 times ring centroid v0 + (ax6, ay6) / (3 a2), without dividing by a2.
+        k = F.when(p["role"] == "inner", -0.5).otherwise(0.5) * F.signum(seg["a2"])
+        return [seg["len"], seg["lx"], seg["ly"], k * seg["a2"],
+                k * (seg["a2"] * v0["lon"] + seg["ax6"] / 3.0), k * (seg["a2"] * v0["lat"] + seg["ay6"] / 3.0),
+                vertex["n"], vertex["x"], vertex["y"]]
+
+    return sum_terms(F.transform(parts, part_sums), ["len", "lx", "ly", "w", "wx", "wy", "vn", "vx", "vy"], of_part)
+
+
+def shape_centroids(df: DataFrame, kept: list[str], kind: str = "kind", parts: str = "parts") -> DataFrame:
+    """``kept``, ``kind``, ``centroid_lon``, ``centroid_lat`` for every row of ``df``.
 
     Points: their vertex. Lines: length-weighted mean of segment midpoints
     over all parts (planar degrees). Polygons: area-weighted centroid of
     outer rings minus inner rings. Zero-length or zero-area shapes: the mean
-    of their vertices. NULL centroid for null or empty geometry. ``keys`` must
-    identify rows of ``df``.
+    of their vertices. NULL centroid for null or empty geometry.
     """
-    # The kind rides along as a grouping key (it is fixed per shape), so no join is needed.
-    gk = keys + [kind]
-    carry = carry or []
-    per_part = part_sums(explode_segments(explode_parts(df.select(*gk, *carry, parts), parts)), gk, carry)
-    a2 = F.col("a2")
-    sign = F.when(F.col("role") == F.lit("inner"), F.lit(-1.0)).otherwise(F.lit(1.0))
-    # Ring weight |a2| / 2 times ring centroid v0 + (ax6, ay6) / (3 a2), without dividing by a2.
-    k = sign * F.signum(a2) / F.lit(2.0)
-    shapes = per_part.groupBy(*gk).agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.sum("len").alias("len"), F.sum("lx").alias("lx"), F.sum("ly").alias("ly"),
-        F.sum(k * a2).alias("w"),
-        F.sum(k * (a2 * F.col("v0.lon") + F.col("ax6") / F.lit(3.0))).alias("wx"),
-        F.sum(k * (a2 * F.col("v0.lat") + F.col("ay6") / F.lit(3.0))).alias("wy"),
-        F.sum("vn").alias("vn"), F.sum("vx").alias("vx"), F.sum("vy").alias("vy"),
-        F.min_by(F.col("v0"), F.col("part_no")).alias("first_vertex"))
-    def ratio(a: str, b: str) -> Column:
-        return F.try_divide(F.col(a), F.col(b))
-
-    kd = F.col(kind)
-    lon = (F.when(kd == F.lit("point"), F.col("first_vertex.lon"))
-           .when((kd == F.lit("line")) & (F.col("len") > 0), ratio("lx", "len"))
-           .when((kd == F.lit("polygon")) & (F.col("w") != 0), ratio("wx", "w"))
-           .otherwise(ratio("vx", "vn")))
-    lat = (F.when(kd == F.lit("point"), F.col("first_vertex.lat"))
-           .when((kd == F.lit("line")) & (F.col("len") > 0), ratio("ly", "len"))
-           .when((kd == F.lit("polygon")) & (F.col("w") != 0), ratio("wy", "w"))
-           .otherwise(ratio("vy", "vn")))
-    ok = F.col("vn") > 0
-    return shapes.select(*gk, *carry, F.when(ok, lon).alias("centroid_lon"),
-                         F.when(ok, lat).alias("centroid_lat"))
+    # A one-element explode computes the sums once; as a plain column they would be repeated wherever they are used.
+    shapes = df.select(*kept, kind, F.get(F.get(parts, 0)["coords"], 0).alias("_first"),
+                       F.explode(F.array(shape_sums(F.col(parts)))).alias("_sums"))
+    s, kd = F.col("_sums"), F.col(kind)
+
+    def centre(axis: str, line: str, ring: str, vertex: str) -> Column:
+        return F.when(s["vn"] > 0, F.when(kd == "point", F.col("_first")[axis])
+                      .when((kd == "line") & (s["len"] > 0), F.try_divide(s[line], s["len"]))
+                      .when((kd == "polygon") & (s["w"] != 0), F.try_divide(s[ring], s["w"]))
+                      .otherwise(F.try_divide(s[vertex], s["vn"])))
+
+    return shapes.select(*kept, kind, centre("lon", "lx", "wx", "vx").alias("centroid_lon"),
+                         centre("lat", "ly", "wy", "vy").alias("centroid_lat"))

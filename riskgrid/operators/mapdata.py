@@ -43,8 +43,8 @@ def latest_versions(features: DataFrame, payload: list[str]) -> DataFrame:
     """One row per feature_id: the highest (version, edited_at), visible only.
 
     ``payload`` names the columns carried from the chosen row. It is one
-    hash aggregate keyed by feature_id (partial aggregation map-side), so
-    edits of one feature meet in one task no matter how versions are spread.
+    aggregate keyed by feature_id; each task first drops the older versions
+    that it holds itself, so at most one per task and feature is shuffled.
     Exact repeated rows carry the same payload and collapse.
     """
     cols = [c for c in payload if c != "feature_id"]
@@ -69,11 +69,7 @@ def classify(current: DataFrame) -> DataFrame:
 
 
 def centroids(current: DataFrame) -> DataFrame:
-    """``(feature_id, kind, centroid_lon, centroid_lat)``; null or empty geometry gives no row.
-
-    ``current`` holds one row per feature_id (the current map), so the
-    feature id alone keys the shape.
-    """
+    """``(feature_id, kind, centroid_lon, centroid_lat)``; null or empty geometry gives no row."""
     c = shape_centroids(current, ["feature_id"])
     return c.where(F.col("centroid_lon").isNotNull() & F.col("centroid_lat").isNotNull())
 
@@ -86,9 +82,8 @@ def measurable_features(features: DataFrame) -> DataFrame:
     carry a class or land use, so unclassified features never move their
     geometry. Features with no class and no land use are dropped after the
     latest version is chosen (an untagging edit must still win). The degree
-    centroid is computed on the aggregate's output, which is already
-    partitioned by feature_id, so it adds no shuffle. Geometry is kept only
-    for roads.
+    centroid is computed within the chosen row. Geometry is kept only for
+    roads.
     """
     classes = feature_classes()
     measured = (F.size(classes) > 0) | has_any_landuse()
@@ -101,9 +96,7 @@ def measurable_features(features: DataFrame) -> DataFrame:
     latest = latest_versions(slim, ["feature_id", "kind", "classes", "any_landuse", "parts"])
     latest = latest.where((F.size("classes") > 0) | F.col("any_landuse")).withColumn(
         "road_parts", F.when(F.array_contains(F.col("classes"), F.lit("road")), F.col("parts")))
-    # The centroid aggregates run on input already partitioned by feature_id
-    # and carry the other columns through, so there is no second scan or join.
-    out = shape_centroids(latest, ["feature_id"], carry=["classes", "any_landuse", "road_parts"])
+    out = shape_centroids(latest, ["feature_id", "classes", "any_landuse", "road_parts"])
     return (out.where(F.col("centroid_lon").isNotNull() & F.col("centroid_lat").isNotNull())
             .select("feature_id", "classes", "any_landuse",
                     F.col("centroid_lon").alias("f_lon"), F.col("centroid_lat").alias("f_lat"), "road_parts"))
