@@ -20,7 +20,7 @@ from riskgrid.operators.profiling import ordered_positions
 from riskgrid.operators.reports import catalog_keys
 from riskgrid.plans.common import Tables, store
 from riskgrid.session import fresh_path, materialize
-from riskgrid.sources.tables import csv_scan, csv_sink
+from riskgrid.sources.tables import csv_scan, csv_sink, files_state
 from riskgrid.plans.infrastructure import infrastructure_df
 from riskgrid.plans.reports import city_totals_df, leaf_counts_df
 
@@ -67,19 +67,21 @@ def base_df(spark: SparkSession, base: str) -> DataFrame:
     """City x leaf category with infrastructure, totals, counts and severity.
 
     This table is 1/343 of the grid and every grid job starts from it, so it
-    is checkpointed once per session and input folder: the map and report
-    pipelines run once however often jobs expand the grid from it.
+    is checkpointed once per session and state of the input files: the map and
+    report pipelines run once however often jobs expand the grid from it, and
+    again when a file has changed.
     """
-    key = (id(spark), base)
-    if key not in _BASE:
+    state = (spark.sparkContext.applicationId, files_state(spark, base, BASE_TABLES))
+    if base not in _BASE or _BASE[base][0] != state:
         t = Tables(spark, base)
         b = S.city_category_base(infrastructure_df(spark, base), city_totals_df(spark, base),
                                  leaf_counts_df(spark, base), t.offence_catalog)
-        _BASE[key] = materialize(b)
-    return _BASE[key]
+        _BASE[base] = state, materialize(b)
+    return _BASE[base][1]
 
 
-# Checkpointed city x category tables, one per session and input folder.
+BASE_TABLES = ["city_anchors", "map_features", "report_pages", "offence_catalog"]
+# Per input folder the state of its files and the checkpointed city x category table.
 _BASE: dict = {}
 
 

@@ -27,6 +27,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return nan_to_null(df)
 
 
+def files_state(spark: SparkSession, base_dir: str, names: list[str]) -> tuple:
+    """Count and combined hash of path, size and time of the files behind the tables.
+
+    It changes when any file does. The files are only listed, not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(base_dir, n) for n in names]))
+    marks = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum(marks)).first())
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn floating NaN into NULL: Spark orders NaN above every number."""
     cols = []
