@@ -2,7 +2,8 @@
 
 A line is boilerplate on a site if it stands on more than a given share of the
 site's pages: menus, licence notes, share buttons. The same line may be content
-elsewhere.
+elsewhere. Copies of a page count as one page, so a page that a site repeats
+often keeps its lines.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ def boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int =
     """Hashes of the boilerplate lines of each ``site``: site, lines.
 
     A site has at most (lines per page / ``max_share``) of them, so the list
-    stays short however many pages the site has.
+    stays short however many pages the site has. Pages with the same lines,
+    empty ones aside, count as one.
     """
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    line = F.explode(F.array_distinct(_line_keys())).alias("line")
-    shared = (pages.select("site", line).groupBy("site", "line").agg(F.count("*").alias("n"))
+    distinct = stored(pages.select("site", _line_keys().alias("keys")).withColumn("page", F.xxhash64("keys"))
+                      .dropDuplicates(["site", "page"]), "site_pages")
+    totals = distinct.groupBy("site").agg(F.count("*").alias("pages"))
+    line = F.explode(F.array_distinct("keys")).alias("line")
+    shared = (distinct.select("site", line).groupBy("site", "line").agg(F.count("*").alias("n"))
               .where(F.col("n") >= min_pages))
     frequent = (shared.join(totals, shared["site"].eqNullSafe(totals["site"])).select(shared["site"], "line", "n", "pages")
                 .where(F.col("n") > F.col("pages") * max_share))

@@ -70,6 +70,14 @@ def test_site_lines(table):
     assert out[50]["text"] == "Menu\nstory" and out[51]["text"] is None and out[52]["text"] == ""
 
 
+def test_copied_pages_keep_their_lines(table):
+    copy = "Menu\nA story that the site shows\nagain and again"
+    rows = [(i, "a.org", f"Menu\nstory {i}\nend {i}") for i in range(40)] + [(100 + i, "a.org", copy + "\n" * (i % 3)) for i in range(20)]
+    out = {r["id"]: r for r in site_lines.drop_site_lines(table(rows, "id int, site string, text string"), "site").collect()}
+    assert all(out[100 + i]["text"].rstrip("\n") == copy[5:] and out[100 + i]["lines_dropped"] == 1 for i in range(20))
+    assert all(out[i]["text"] == f"story {i}\nend {i}" for i in range(40))
+
+
 def test_benchmark_passages_against_plain_search(table):
     items = [(1, prose(1, 25)), (2, "Old MILLS and"), (3, None), (4, "..."), (2, "Old MILLS and"), (5, prose(5, 10))]
     docs = [(1, "so " + prose(1, 25)[20:] + " end"), (2, prose(5, 10).upper().replace(" ", "--")), (3, None), (4, ""),
