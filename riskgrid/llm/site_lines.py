@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from riskgrid.llm.tables import read, stored
 
-MAX_SHARE = 0.1         # of a site's pages
-MIN_PAGES = 5           # pages with a line before its share says anything
+MAX_SHARE = 0.01        # of a site's pages
+MIN_PAGES = 3           # pages with a line before its share says anything
 
 
 def boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:

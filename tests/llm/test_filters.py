@@ -78,6 +78,14 @@ def test_copied_pages_keep_their_lines(table):
     assert all(out[i]["text"] == f"story {i}\nend {i}" for i in range(40))
 
 
+def test_lines_on_few_pages_of_a_site(table):
+    rows = [(i, "a.org", f"story {i}" + "\nShare this" * (i < 6) + "\nquoted twice" * (i > 197)) for i in range(200)]
+    rows += [(300 + i, "b.org", f"Menu\nstory {i}") for i in range(3)]
+    out = {r["id"]: r for r in site_lines.drop_site_lines(table(rows, "id int, site string, text string"), "site").collect()}
+    assert {i for i, r in out.items() if r["lines_dropped"]} == {*range(6), 300, 301, 302}
+    assert out[2]["text"] == "story 2" and out[301]["text"] == "story 1" and out[199]["text"] == "story 199\nquoted twice"
+
+
 def test_benchmark_passages_against_plain_search(table):
     items = [(1, prose(1, 25)), (2, "Old MILLS and"), (3, None), (4, "..."), (2, "Old MILLS and"), (5, prose(5, 10))]
     docs = [(1, "so " + prose(1, 25)[20:] + " end"), (2, prose(5, 10).upper().replace(" ", "--")), (3, None), (4, ""),
