@@ -151,23 +151,22 @@ def discounted(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
     """Interpolated modified Kneser-Ney model of ``counts``, n-grams of ``order`` characters.
 
-    Every length is joined with the shorter ones by its last characters, so no
-    task needs the whole model. An empty table of counts gives an empty model.
+    Every length is joined with the next shorter one by its last characters, so
+    no task needs the whole model. An empty table of counts gives an empty model.
     """
     levels = [counts.select("gram", "n")]
     for _ in range(order - 1):
         levels.append(shorter(levels[-1]))
     shares = stored(discounted(stored(reduce(DataFrame.unionByName, levels), "gram_counts")), "gram_shares")
     kinds = 1 + shares.where(F.length("gram") == 1).count()
-    values = []
+    values, below = [], None
     for k in range(1, order + 1):
         here, p = shares.where(F.length("gram") == k), F.lit(1.0 / kinds)
-        for j in range(1, k):
-            end = shares.where(F.length("gram") == j).select(F.col("gram").alias(f"end{j}"), F.col("share").alias(f"share{j}"),
-                                                             F.col("left").alias(f"left{j}"))
-            here = here.join(end, F.expr(f"right(gram, {j})") == F.col(f"end{j}"))
-            p = F.col(f"share{j}") + F.col(f"left{j}") * p
-        values.append(here.select("gram", "n", F.log(F.col("share") + F.col("left") * p).alias("value")))
+        if below is not None:
+            here, p = here.join(below, F.expr("substring(gram, 2)") == F.col("end")), F.col("p_end")
+        level = stored(here.select("gram", "n", (F.col("share") + F.col("left") * p).alias("p")), "gram_chances")
+        values.append(level.select("gram", "n", F.log("p").alias("value")))
+        below = level.select(F.col("gram").alias("end"), F.col("p").alias("p_end"))
     contexts = (shares.where("context <> ''").groupBy(F.col("context").alias("gram"))
                 .agg(F.first(F.log("left")).alias("backoff")))
     # Only the starts of texts are contexts without a count of their own, and every text has them.
@@ -282,9 +281,8 @@ def lookup(grams: DataFrame) -> Lookup:
 
     backoff = "backoff" if "backoff" in grams.columns else F.lit(0.0).alias("backoff")
     rows = (grams.select("gram", "value", backoff).mapInPandas(number, "key long, value float, backoff float")
-            .toPandas())
-    return Lookup(rows["key"].to_numpy(np.int64).view(np.uint64), rows["value"].to_numpy(np.float32),
-                  rows["backoff"].to_numpy(np.float32))
+            .toArrow())     # no Python object per row
+    return Lookup(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy(), rows["backoff"].to_numpy())
 
 
 def _back_off(table: Lookup, marks: np.ndarray | None, key: list[np.ndarray], ends: np.ndarray, order: int,
@@ -319,9 +317,9 @@ def rare_marks(rare: DataFrame) -> np.ndarray:
             yield pd.DataFrame({"word": slot >> 6, "bit": slot & 63})
 
     words = (rare.select("gram").mapInPandas(slots, "word long, bit int")
-             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow())
     marks = np.zeros(1 << RARE_BITS - 6, np.uint64)
-    marks[words["word"]] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return marks
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskgrid.llm import ngrams
 from riskgrid.llm.tables import join_ids, read, stored
 
-ORDER = 4
+ORDER = 5
 QUANTILE = 0.99     # of trusted texts in a language
 SLACK = 1.15        # a threshold lies this factor above that quantile
 UNSEEN = math.log(1e-6)

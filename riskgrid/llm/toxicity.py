@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskgrid.llm import ngrams
 from riskgrid.llm.tables import join_ids, map_texts, read, stored
 
-ORDER = 4
+ORDER = 5
 PASSAGE = 10           # characters over which likelihoods are compared
 BINS = 400             # classes of the ratio to which the final curve is fitted
 

@@ -53,6 +53,20 @@ def test_toxicity_on_texts_not_learnt_from(table):
     assert {r["score"] for r in toxicity.score_toxicity(judged, learnt.where("false")).collect()} == {0.5}
 
 
+def test_patterns_of_five_characters_count(table):
+    def letters(seed, repeat):      # runs of four letters are equally likely with and without repetition
+        rng, text = random.Random(seed), ""
+        for _ in range(400):
+            text += text[-4] if len(text) > 3 and rng.random() < repeat else rng.choice("abcdef")
+        return text
+
+    docs = table([(i, letters(i, 0.9 * (i < 80)), "en", int(i < 80)) for i in range(160)], "id int, text string, lang string, toxic int")
+    kept = {r["id"] for r in quality.score_quality(docs, docs.where("id < 60")).where("kept").collect()}
+    assert len(kept & {*range(80)}) >= 75 and not kept & {*range(80, 160)}
+    out = toxicity.score_toxicity(docs.where("id % 4 = 0"), docs.where("id % 4 > 0")).collect()
+    assert np.mean([r["predicted"] == r["toxic"] for r in out]) > 0.9
+
+
 def test_toxicity_counts_rare_grams_too(table):
     rows = [(i, prose(i, extra=("zorgwit",) if i % 3 == 0 else ()), int(i % 3 == 0)) for i in range(40)]   # a made-up insult
     texts = table([*rows, (90, None, 0), (91, "", 0), (92, rows[0][1], 1), (93, "zorgwit " * 900, 1)], "id int, text string, toxic int")
