@@ -106,6 +106,21 @@ def metrics(df: DataFrame, group: list[str], true: str, pred: str, high: bool =
     return summary(class_stats(confusion(df, group, true, pred), group), group, high)
 
 
+def calibration(df: DataFrame, group: list[str], true: str = "risk_level", bins: int = 10) -> DataFrame:
+    """Stated confidences against how often they were right, in ``bins`` classes of equal width.
+
+    Each row counts once per level. Bin 0 holds what is no probability, which has
+    no mean. ``observed_share`` is the part of a bin's rows that truly have the level.
+    """
+    values = F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), F.col(f"p_{lv}").alias("p")) for lv in P.LEVELS]))
+    rows = df.select(*group, true, values.alias("v")).select(*group, true, "v.level", "v.p")
+    valid = F.coalesce(F.col("p").between(0, 1) & ~F.isnan("p"), F.lit(False))
+    above = sum(((F.col("p") >= F.lit(k / bins)).cast("int") for k in range(1, bins)), F.lit(1))
+    return (rows.withColumn("bin", F.when(valid, above).otherwise(0).cast("int")).groupBy(*group, "level", "bin")
+            .agg(F.count("*").alias("rows"), F.avg(F.when(valid, F.col("p"))).alias("mean_confidence"),
+                 F.avg(F.coalesce(F.col(true) == F.col("level"), F.lit(False)).cast("int")).alias("observed_share")))
+
+
 def sweep(df: DataFrame, thresholds: list[float], true: str = "risk_level", dp: int = 6) -> DataFrame:
     """Metrics at each high-class threshold, rounded half-even to ``dp``.
 

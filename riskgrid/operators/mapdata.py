@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskgrid import profile as P
@@ -74,6 +74,28 @@ def centroids(current: DataFrame) -> DataFrame:
     return c.where(F.col("centroid_lon").isNotNull() & F.col("centroid_lat").isNotNull())
 
 
+def _slim(features: DataFrame) -> DataFrame:
+    """Rows with their classes, and geometry only where it will be measured."""
+    classes = feature_classes()
+    measured = (F.size(classes) > 0) | has_any_landuse()
+    return features.select(
+        "feature_id", "version", "edited_at", "visible", "kind",
+        classes.alias("classes"),
+        has_any_landuse().alias("any_landuse"),
+        F.when(measured, F.col("parts")).alias("parts"),
+    )
+
+
+def _measurable(chosen: DataFrame, keep: list[str]) -> DataFrame:
+    """Chosen versions that carry a class or land use, with their point and, for roads, their geometry."""
+    chosen = chosen.where((F.size("classes") > 0) | F.col("any_landuse")).withColumn(
+        "road_parts", F.when(F.array_contains(F.col("classes"), F.lit("road")), F.col("parts")))
+    out = shape_centroids(chosen, ["feature_id", *keep, "classes", "any_landuse", "road_parts"])
+    return (out.where(F.col("centroid_lon").isNotNull() & F.col("centroid_lat").isNotNull())
+            .select("feature_id", *keep, "classes", "any_landuse",
+                    F.col("centroid_lon").alias("f_lon"), F.col("centroid_lat").alias("f_lat"), "road_parts"))
+
+
 def measurable_features(features: DataFrame) -> DataFrame:
     """Current features reduced to what the infrastructure measures need.
 
@@ -85,18 +107,24 @@ def measurable_features(features: DataFrame) -> DataFrame:
     centroid is computed within the chosen row. Geometry is kept only for
     roads.
     """
-    classes = feature_classes()
-    measured = (F.size(classes) > 0) | has_any_landuse()
-    slim = features.select(
-        "feature_id", "version", "edited_at", "visible", "kind",
-        classes.alias("classes"),
-        has_any_landuse().alias("any_landuse"),
-        F.when(measured, F.col("parts")).alias("parts"),
-    )
-    latest = latest_versions(slim, ["feature_id", "kind", "classes", "any_landuse", "parts"])
-    latest = latest.where((F.size("classes") > 0) | F.col("any_landuse")).withColumn(
-        "road_parts", F.when(F.array_contains(F.col("classes"), F.lit("road")), F.col("parts")))
-    out = shape_centroids(latest, ["feature_id", "classes", "any_landuse", "road_parts"])
-    return (out.where(F.col("centroid_lon").isNotNull() & F.col("centroid_lat").isNotNull())
-            .select("feature_id", "classes", "any_landuse",
-                    F.col("centroid_lon").alias("f_lon"), F.col("centroid_lat").alias("f_lat"), "road_parts"))
+    latest = latest_versions(_slim(features), ["feature_id", "kind", "classes", "any_landuse", "parts"])
+    return _measurable(latest, [])
+
+
+def measurable_history(features: DataFrame) -> DataFrame:
+    """Like :func:`measurable_features`, for the map at the end of every year.
+
+    Adds ``first_year`` and ``last_year``, between which a row stood in the map;
+    ``last_year`` is NULL if it still does. Only years in which a feature was
+    edited give it a new row, so the history is no larger than the extract.
+    """
+    slim = _slim(features).withColumn("first_year", F.year("edited_at"))
+    columns = ["kind", "classes", "any_landuse", "parts", "visible"]
+    order = F.struct("version", "edited_at")
+    yearly = slim.groupBy("feature_id", "first_year").agg(
+        F.max_by(F.struct(*columns, order.alias("order")), order).alias("r"))
+    # An edit can carry an older version than one from an earlier year; the newest version counts.
+    so_far = Window.partitionBy("feature_id").orderBy("first_year")
+    chosen = yearly.select("feature_id", "first_year", F.max_by("r", "r.order").over(so_far).alias("r"),
+                           (F.lead("first_year").over(so_far) - 1).alias("last_year"))
+    return _measurable(chosen.where("r.visible").select("feature_id", "first_year", "last_year", "r.*"), ["first_year", "last_year"])

@@ -120,7 +120,7 @@ def _count_within(cls: str, radius: float) -> F.Column:
     return F.count_if(_first_row() & _has(cls) & (F.col("dist_m") < F.lit(radius)))
 
 
-def profile_measures(pairs: DataFrame) -> DataFrame:
+def profile_measures(pairs: DataFrame, by: tuple[str, ...] = ("city",)) -> DataFrame:
     """All per-anchor measures of the infrastructure profile in one aggregate."""
     r = P.RADIUS_M
     segs = road_segments(pairs)
@@ -146,7 +146,7 @@ def profile_measures(pairs: DataFrame) -> DataFrame:
         F.max(F.col("any_landuse")).alias("any_landuse"),
         F.max(_has("education")).alias("any_education"),
     ]
-    m = segs.groupBy("city").agg(*aggs)
+    m = segs.groupBy(*by).agg(*aggs)
     return m.withColumn("public_transport_count_3km",
                         sum((F.col(f"{c}_count_3km" if c != "rail" else "railway_station_count_3km")
                              for c in transport), F.lit(0)))
@@ -221,3 +221,85 @@ def project_anchors(anchors: DataFrame) -> DataFrame:
     a = distinct_anchors(anchors).where(valid_anchor()).withColumn("zone", utm_zone(F.col("longitude")))
     a = with_utm(a, "latitude", "longitude", "zone", "easting", "northing")
     return a.select("city", (F.lit(32600) + F.col("zone")).cast("int").alias("epsg"), "easting", "northing")
+
+
+HISTORY_COLUMNS = ["police_station_count_5km", "nearest_police_station_km", "public_transport_count_3km", "street_light_count_2km",
+                   "road_length_km_5km", "education_poi_count_5km"]
+
+
+def infrastructure_history(anchors: DataFrame, history: DataFrame, years: list[int]) -> DataFrame:
+    """The main measures of the infrastructure profile for the map at the end of each of ``years``.
+
+    ``history`` is :func:`riskgrid.operators.mapdata.measurable_history`. Every
+    version of a feature is joined and measured once. The measures are first
+    added up per span of years, and only those few sums are spread over the years.
+    """
+    a = distinct_anchors(anchors)
+    spans = profile_measures(with_distance(box_candidates(a, history)), ("city", "first_year", "last_year"))
+    every = F.array(*[F.lit(y) for y in years])
+    covered = F.filter(every, lambda y: (y >= F.col("first_year")) & (y <= F.coalesce("last_year", F.lit(max(years)))))
+    counts = [c for c in HISTORY_COLUMNS if "_count_" in c]
+    yearly = (spans.withColumn("year", F.explode(covered)).groupBy("city", "year")
+              .agg(*[F.sum(c).alias(c) for c in counts], F.sum("road_km").alias("road_km"),
+                   F.min("nearest_police_station_km").alias("nearest_police_station_km")))
+    out = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in counts} | {
+        "nearest_police_station_km": F.col("nearest_police_station_km"),
+        "road_length_km_5km": round_half_even(F.coalesce("road_km", F.lit(0.0)), 3)}
+    return (a.select("city", "latitude", "longitude", F.explode(every).alias("year")).join(yearly, ["city", "year"], "left")
+            .select("city", "year", *[F.when(valid_anchor(), out[c]).alias(c) for c in HISTORY_COLUMNS]))
+
+
+PLACE_STEP_DEG, PLACE_STEPS = 0.01, 5
+NEAR_CELL_DEG = 0.05
+DEG_PER_KM = 0.0095     # of latitude, with some room
+
+
+def places(anchors: DataFrame) -> DataFrame:
+    """A square of places around each anchor with coordinates: city, east_step, north_step, latitude, longitude."""
+    steps = F.sequence(F.lit(-PLACE_STEPS), F.lit(PLACE_STEPS))
+    at = lambda c, step: F.col(c) + F.lit(PLACE_STEP_DEG) * F.col(step)
+    return (distinct_anchors(anchors).where(valid_anchor()).withColumn("east_step", F.explode(steps))
+            .withColumn("north_step", F.explode(steps))
+            .select("city", "east_step", "north_step", at("latitude", "north_step").alias("latitude"),
+                    at("longitude", "east_step").alias("longitude")))
+
+
+def near_candidates(points: DataFrame, features: DataFrame, km: float) -> DataFrame:
+    """Pairs of ``points`` (key, latitude, longitude) and features that may be within ``km``.
+
+    Small cells keep features of a dense city away from most of its places.
+    """
+    high = F.lit(km * DEG_PER_KM)
+    wide = F.least(high / F.cos(F.radians("latitude")), F.lit(P.BOX_PAD_DEG))
+    cell = lambda c: F.floor(c / F.lit(NEAR_CELL_DEG))
+    p = with_utm(points.select("key", F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"), wide.alias("wide"),
+                               utm_zone(F.col("longitude")).alias("zone")), "a_lat", "a_lon", "zone", "ax", "ay")
+    p = (p.withColumn("cell_x", F.explode(F.sequence(cell(F.col("a_lon") - F.col("wide")), cell(F.col("a_lon") + F.col("wide")))))
+         .withColumn("cell_y", F.explode(F.sequence(cell(F.col("a_lat") - high), cell(F.col("a_lat") + high)))))
+    f = features.withColumn("cell_x", cell(F.col("f_lon"))).withColumn("cell_y", cell(F.col("f_lat")))
+    return (f.join(broadcast_if_bounded(p, BROADCAST_MAX_ANCHORS), ["cell_x", "cell_y"])
+            .where((F.abs(F.col("f_lon") - F.col("a_lon")) <= F.col("wide")) & (F.abs(F.col("f_lat") - F.col("a_lat")) <= high)))
+
+
+def neighbourhood_access(anchors: DataFrame, measurable: DataFrame) -> DataFrame:
+    """Distance to the police, street lamps and public transport for the places around each anchor.
+
+    Each place is measured as an anchor of its own would be. Only police stations
+    are looked for in the whole box; lamps and stops count within a short radius.
+    """
+    where = places(anchors)
+    points = where.select(F.struct("city", "east_step", "north_step").alias("key"), "latitude", "longitude")
+    transport = ["bus_stop", "bus_station", "rail", "stop_position"]
+    slim = measurable.select("classes", "f_lon", "f_lat")
+    police = box_candidates(points.withColumnRenamed("key", "city"), slim.where(_has("police"))).withColumnRenamed("city", "key")
+    near = near_candidates(points, slim.where(F.arrays_overlap("classes", F.array(*map(F.lit, ["lamp", *transport])))),
+                           max(P.RADIUS_M["lamp"], P.RADIUS_M["transport"]) / 1000)
+    km = with_distance(police).groupBy("key").agg((F.min("dist_m") / 1000.0).alias("km"))
+    within = lambda cls, radius: F.count_if(_has(cls) & (F.col("dist_m") < radius))
+    counts = with_distance(near).groupBy("key").agg(within("lamp", P.RADIUS_M["lamp"]).alias("lamps"),
+                                                    sum((within(c, P.RADIUS_M["transport"]) for c in transport), F.lit(0)).alias("stops"))
+    columns = ["city", "east_step", "north_step"]
+    return (where.join(km.select("key.*", "km"), columns, "left").join(counts.select("key.*", "lamps", "stops"), columns, "left")
+            .select(*columns, "latitude", "longitude", F.col("km").alias("nearest_police_station_km"),
+                    F.coalesce("lamps", F.lit(0)).cast("bigint").alias("street_light_count_2km"),
+                    F.coalesce("stops", F.lit(0)).cast("bigint").alias("public_transport_count_3km")))

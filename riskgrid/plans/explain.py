@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.operators import explain as X
+from riskgrid.operators import serving as SV
+from riskgrid.plans import requests as RQ
 from riskgrid.plans import scenarios as SC
 
 
@@ -31,5 +33,7 @@ def explain_factors_brief(spark: SparkSession, base: str) -> DataFrame:
 
 
 def context_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Per scenario and client: the ordered name-value facts (16 short, 18 long)."""
-    return X.context_facts(_grid(spark, base), SC.GRID_KEY)
+    """The facts shown beside each request that names a scenario, whatever its case: 18 for one client, 16 for the other."""
+    asked = RQ.lookup_case_insensitive(spark, base).where(F.col("city").isNotNull())
+    found = SV.lookup_scenarios(asked, SC.base_df(spark, base)).where("_found")
+    return X.context_facts(found.withColumnRenamed("street_light_available", "lighting_data_available"), ["request_id"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskgrid.operators import mapdata as M
 from riskgrid.operators import quality as Q
+from riskgrid.operators import scenarios as SN
 from riskgrid.operators import spatial as S
 from riskgrid.plans.common import Tables, store
 from riskgrid.sources.schemas import INFRASTRUCTURE_COLUMNS
@@ -64,6 +65,27 @@ def infrastructure_profile(spark: SparkSession, base: str, results: list | None
     return store(infrastructure_df(spark, base), "infrastructure")
 
 
+def infrastructure_history(spark: SparkSession, base: str) -> DataFrame:
+    """The infrastructure around each city for the map at the end of every year with edits.
+
+    Tells whether a city got more police stations or stops, or whether they were
+    only mapped later.
+    """
+    t = Tables(spark, base)
+    years = sorted(r[0] for r in t.map_features.select(F.year("edited_at")).distinct().collect())   # calendar years
+    return S.infrastructure_history(t.city_anchors, M.measurable_history(t.map_features), years)
+
+
+def neighbourhood_access(spark: SparkSession, base: str) -> DataFrame:
+    """Access to police, lamps and public transport for 121 places around each city centre, with their scores."""
+    t = Tables(spark, base)
+    found = S.neighbourhood_access(t.city_anchors, M.measurable_features(t.map_features))
+    return found.select("city", "east_step", "north_step", "latitude", "longitude", "nearest_police_station_km",
+                        SN.police_access_score("nearest_police_station_km").alias("police_access_score"),
+                        "street_light_count_2km", "public_transport_count_3km",
+                        SN.transport_access_score("public_transport_count_3km").alias("transport_access_score"))
+
+
 def resume_profile(spark: SparkSession, base: str, earlier_path: str) -> DataFrame:
     """Complete an interrupted profile run stored at ``earlier_path``.
 

@@ -72,15 +72,17 @@ def _norm(c: str) -> Column:
     return F.lower(_strip(c))
 
 
-def intake_df(spark: SparkSession, base: str) -> DataFrame:
-    """Deduplicated, normalised requests with ``accepted`` and the first failing ``reason``."""
-    r = distinct_requests(requests(spark, base))
+def checked(spark: SparkSession, base: str, r: DataFrame) -> DataFrame:
+    """Requests ``r``, a table or a stream, normalised, with ``accepted`` and the first failing ``reason``.
+
+    ``anchor_city`` is the stored spelling of the requested city, if it is known.
+    """
     # Anchor cities keyed by lower-cased name; the smallest spelling wins on a case clash.
     cities = (anchor_city_names(spark, base).groupBy(F.lower("city").alias("_city_key"))
               .agg(F.min("city").alias("_anchor_city")))
     leaves = leaf_keys(spark, base).select(F.col("complaint_type_clean").alias("_leaf"))
     n = r.select(
-        "request_id", "received_at",
+        "request_id", "sent_at", "received_at",
         _strip("city").alias("_city_in"), _norm("day_of_week").alias("_day"), "hour",
         _norm("area_context").alias("area_context"), _norm("complaint_type_clean").alias("complaint_type_clean"),
         _norm("city").alias("_city_key"),
@@ -95,10 +97,15 @@ def intake_df(spark: SparkSession, base: str) -> DataFrame:
               .when(~F.col("hour").isin(P.HOURS), F.lit("off_grid_hour"))
               .when(~F.col("area_context").isin(P.AREAS), F.lit("bad_area"))
               .when(F.col("_leaf").isNull(), F.lit("unknown_category")))
-    return n.select("request_id", "received_at",
+    return n.select("request_id", "sent_at", "received_at",
                     F.coalesce(F.col("_anchor_city"), F.col("_city_in")).alias("city"),
                     day.alias("day_of_week"), "hour", "area_context", "complaint_type_clean",
-                    reason.isNull().alias("accepted"), reason.alias("reason"))
+                    reason.isNull().alias("accepted"), reason.alias("reason"), F.col("_anchor_city").alias("anchor_city"))
+
+
+def intake_df(spark: SparkSession, base: str) -> DataFrame:
+    """Deduplicated, normalised requests with ``accepted`` and the first failing ``reason``."""
+    return checked(spark, base, distinct_requests(requests(spark, base))).drop("sent_at", "anchor_city")
 
 
 def exact_lookup_df(spark: SparkSession, base: str, reqs: DataFrame | None = None) -> DataFrame:

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from riskgrid import profile as P
 from riskgrid.functions.numeric import round_half_even, safe_ratio
+from riskgrid.operators import mapdata as MP
 from riskgrid.operators import profiling as PF
 from riskgrid.operators import scenarios as S
+from riskgrid.operators import spatial as SPT
 from riskgrid.operators import splits as SP
 from riskgrid.operators.profiling import ordered_positions
 from riskgrid.operators.reports import catalog_keys
 from riskgrid.plans.common import Tables, store
 from riskgrid.session import fresh_path, materialize
+from riskgrid.sources.schemas import INFRASTRUCTURE_COLUMNS
 from riskgrid.sources.tables import csv_scan, csv_sink, files_state
 from riskgrid.plans.infrastructure import infrastructure_df
 from riskgrid.plans.reports import city_totals_df, leaf_counts_df
@@ -49,6 +52,7 @@ PUBLISHED_COLUMNS = [
     TARGET,
 ]
 LOCATION_COLUMNS = ["city", "latitude", "longitude"]
+REPORT_YEAR = 2023      # of the offence reports
 SCHEMES = ["stratified", "group"]
 
 
@@ -121,6 +125,32 @@ def city_time_risk_summary(spark: SparkSession, base: str) -> DataFrame:
                       round_half_even(F.col("mean"), 4).alias("mean_risk_score"))
 
 
+def map_date_impact(spark: SparkSession, base: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Scenarios whose level changes if the map is taken from the year of the reports instead of today.
+
+    Per city and pair of levels: scenarios and the mean change of the score. The
+    scenarios with another level are also written, with both scores. Both maps
+    are joined to the city x category table, so each scenario is scored twice
+    within its own row.
+    """
+    t = Tables(spark, base)
+    earlier = t.map_features.where(F.year("edited_at") <= year)
+    columns = [c for c in INFRASTRUCTURE_COLUMNS if c not in ("city", "latitude", "longitude", "coverage_notes")]
+    then = SPT.infrastructure_profile(t.city_anchors, MP.measurable_features(earlier)).select("city", F.struct(*columns).alias("then"))
+    rows = base_df(spark, base).join(then, "city")
+    keys = ["city", "complaint_type_clean", "hour", "area_context"]
+    now = S.scored_without_days(rows, default_partitions(spark))
+    kept = [c for c in rows.columns if c not in columns and c != "then"]
+    again = now.select(*kept, "hour", "area_context", F.col("risk_score").alias("score_now"), F.col("risk_level").alias("level_now"), "then.*")
+    both = S.scorecard(S.context_columns(again)).select(*keys, "score_now", "level_now", F.col("risk_score").alias(f"score_{year}"),
+                                                        F.col("risk_level").alias(f"level_{year}"))
+    both = store(both, "scores_by_map_date")
+    store(S.expand_days(both.where(F.col("level_now") != F.col(f"level_{year}"))).drop("is_weekend"), "scenarios_with_another_level")
+    change = F.avg(F.col("score_now") - F.col(f"score_{year}"))
+    return both.groupBy("city", f"level_{year}", "level_now").agg(
+        (F.count("*") * len(P.DAYS)).cast("bigint").alias("scenarios"), round_half_even(change, 4).alias("mean_score_change"))
+
+
 def training_columns(df: DataFrame, location: bool = True) -> DataFrame:
     """Drop leakage columns, add the lamp flag, order columns by role (categorical, numeric, target).
 
@@ -324,14 +354,19 @@ def balanced_class_weights(spark: SparkSession, base: str) -> DataFrame:
                       (F.sum("rows").over(w) / (F.count(F.lit(1)).over(w) * F.col("rows"))).alias("weight"))
 
 
+def display_measures() -> dict:
+    """Measures as shown to users: growth and share in percent, the distance in km."""
+    return {"growth_pct": round_half_even(F.col("offence_growth_21_23") * F.lit(100.0), 1),
+            "share_pct": round_half_even(F.col("complaint_type_share") * F.lit(100.0), 2),
+            "nearest_police_km": round_half_even(F.col("nearest_police_station_km"), 2)}
+
+
 def scenario_context(spark: SparkSession, base: str) -> DataFrame:
     """Display context per city and leaf category (percentages, police km, lamps, severity)."""
     b = base_df(spark, base)
     return b.select(
         "city", "complaint_type_clean",
-        round_half_even(F.col("offence_growth_21_23") * F.lit(100.0), 1).alias("growth_pct"),
-        round_half_even(F.col("complaint_type_share") * F.lit(100.0), 2).alias("share_pct"),
-        round_half_even(F.col("nearest_police_station_km"), 2).alias("nearest_police_km"),
+        *[c.alias(name) for name, c in display_measures().items()],
         F.coalesce(F.col("street_light_count_2km") > 0, F.lit(False)).alias("lamps_available"),
         F.col("complaint_severity").cast("int").alias("severity"))
 
