@@ -22,7 +22,8 @@ from riskgrid.llm.components import connected_components
 from riskgrid.llm.tables import read, stored
 
 MIN_COSINE = 0.9
-RECALL = 0.97           # least share of pairs right at the threshold that meet in a cell
+RECALL = 0.9999         # least share of pairs right at the threshold that meet in a cell; closer pairs meet more surely
+CELL_BITS = 7           # log2 of the unrelated vectors that share a cell on average
 CONFIDENCE = 4.0        # standard errors within which an estimate is trusted
 SEED = 7
 PAIRS_AT_ONCE = 1 << 17
@@ -40,7 +41,7 @@ def cell_plan(rows: int, min_cosine: float, recall: float) -> tuple[int, int]:
     More rows get longer cells, so cells keep their size, and more of them, so
     the share of pairs found stays.
     """
-    signs = min(48, max(6, round(math.log2(rows + 1)) - 4))
+    signs = min(48, max(4, round(math.log2(rows + 1)) - CELL_BITS))
     meet = (1 - math.acos(min_cosine) / math.pi) ** signs
     return signs, math.ceil(math.log(1 - recall) / math.log(1 - meet))
 

@@ -58,4 +58,19 @@ def test_vectors_against_all_pairs(table, monkeypatch):
     out = {r["vec_id"]: r for r in embeddings.near_duplicate_vectors(table(rows, "vec_id long, embedding array<double>")).collect()}
     assert len(out) == len(rows) and all(out[1000 + i]["n_links"] == 0 and out[1000 + i]["kept"] for i in range(6))
     found = np.array([out[i]["n_links"] for i in range(len(x))])
-    assert (found <= near.sum(1)).all() and found.sum() >= 0.9 * near.sum()
+    assert (found == near.sum(1)).all()
+
+
+def test_no_link_is_lost_at_the_threshold(table):
+    rng = np.random.default_rng(3)
+    a = rng.standard_normal((1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    away = rng.standard_normal((1500, 64))
+    away -= (away * a).sum(1, keepdims=True) * a
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = np.where(np.arange(1500) % 3 == 0, 0.899, 0.901)[:, None]      # just short of the threshold, and just beyond
+    b = cosine * a + np.sqrt(1 - cosine ** 2) * away
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([a, b]))]
+    out = dict(embeddings.near_duplicate_vectors(table(rows, "vec_id long, embedding array<double>"))
+               .select("vec_id", "n_links").collect())
+    assert [out[i] for i in range(3000)] == [int(i % 3 > 0) for i in range(1500)] * 2
