@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED = 1 << 19        # words whose ids a worker keeps
+REMEMBERED = 1 << 17        # words whose ids a worker keeps: some 20 MB
 # How byte-level vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

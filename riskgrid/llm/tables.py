@@ -58,6 +58,7 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], list], kept:
         for part in parts(batches):
             new = [a if isinstance(a, pa.Array) else pa.array(a) for a in compute(part)]
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], names)
+        pa.default_memory_pool().release_unused()   # workers live on, and other stages need the memory
 
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in kept), added])
     names = [*kept, *(c.split()[0] for c in added.split(", "))]
