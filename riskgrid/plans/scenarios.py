@@ -8,7 +8,9 @@ sees the full grid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskgrid import profile as P
@@ -19,7 +21,6 @@ from riskgrid.operators import scenarios as S
 from riskgrid.operators import spatial as SPT
 from riskgrid.operators import splits as SP
 from riskgrid.operators.profiling import ordered_positions
-from riskgrid.operators.reports import catalog_keys
 from riskgrid.plans.common import Tables, store
 from riskgrid.session import fresh_path, materialize
 from riskgrid.sources.schemas import INFRASTRUCTURE_COLUMNS
@@ -404,17 +405,6 @@ def visible_categories(spark: SparkSession, base: str) -> DataFrame:
     return offered.select("client", "complaint_type_clean", F.row_number().over(w).cast("int").alias("position"))
 
 
-def grid_keys(spark: SparkSession, base: str) -> DataFrame:
-    """The dense scenario key grid: anchor cities x days x hours x areas x leaf categories."""
-    t = Tables(spark, base)
-    cities = t.city_anchors.select("city").distinct()
-    cc = cities.select("city", F.explode(catalog_keys(t.offence_catalog, leaves_only=True)).alias("_c")) \
-        .select("city", F.col("_c.complaint_type_clean").alias("complaint_type_clean"))
-    cc = cc.repartition(default_partitions(spark), "city", "complaint_type_clean")
-    g = S.expand_days(S.expand_hour_area(cc))
-    return g.select(*GRID_KEY)
-
-
 def dimension_domains(spark: SparkSession, base: str) -> DataFrame:
     """Ordered option lists of every scenario dimension, with category display labels."""
     t = Tables(spark, base)
@@ -437,24 +427,20 @@ def dimension_domains(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cascading_options(spark: SparkSession, base: str, selections=None) -> DataFrame:
-    """Values still offered for each later dimension after each successive selection."""
+    """Values still offered for each later dimension after each successive selection.
+
+    The grid is dense: as long as every selected value exists, all values of the
+    other dimensions remain. So their domains are read, not the grid.
+    """
     sel = selections or P.CASCADE_SELECTIONS
-    order = ["city", "day_of_week", "area_context", "complaint_type_clean", "hour"]
-    g = grid_keys(spark, base).withColumn("hour", F.col("hour").cast("string"))
+    domains = dimension_domains(spark, base).select("dimension", "value")
     outs = []
-    cond = F.lit(True)
-    for step, (dim, value) in enumerate(sel, start=1):
-        cond = cond & (F.col(dim) == F.lit(value))
-        fixed = {d for d, _ in sel[:step]}
-        rest = [d for d in order if d not in fixed]
-        matched = g.where(cond)
-        long = matched.select(F.explode(F.array(*[
-            F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in rest])).alias("o"))
-        outs.append(long.select(F.lit(step).alias("step"), "o.dimension", "o.value").distinct())
-    res = outs[0]
-    for o in outs[1:]:
-        res = res.unionByName(o)
-    return res
+    for step in range(1, len(sel) + 1):
+        made = [(F.col("dimension") == dim) & (F.col("value") == str(value)) for dim, value in sel[:step]]
+        known = domains.agg(F.count_if(reduce(Column.__or__, made)).alias("n")).scalar()
+        open_ = domains.where(~F.col("dimension").isin([dim for dim, _ in sel[:step]]) & (known == step))
+        outs.append(open_.select(F.lit(step).alias("step"), "dimension", "value"))
+    return reduce(DataFrame.unionByName, outs)
 
 
 # ----------------------------------------------------------------------------- DuckDB statements
