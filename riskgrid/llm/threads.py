@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from riskgrid.llm.tables import stored
 
 MARKS = r"^[ \t]*(>[ \t]*)+"     # one or more levels of quotation
+BREAK = "\x02"                   # stands where a passage ends
+SENTENCE_END = rf"{BREAK}|(?<=[.!?]) "
 
 
 def quote_level(line: Column) -> Column:
@@ -20,10 +22,20 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
 
 
-def passage_key(line: Column) -> Column:
-    """Hash of a line without quotation marks, case and repeated white space."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", " ")
-    return F.xxhash64(F.trim(plain))
+def passages(messages: DataFrame) -> DataFrame:
+    """Sentences of ``messages`` (conv_id, turn, text) by level of quotation: conv_id, turn, level, key.
+
+    Neighbouring lines of one level are a passage, up to an empty line. Its
+    sentences are hashed without case and repeated white space, so a mail client
+    may wrap a quotation anew.
+    """
+    lines = F.split("text", "\n")
+    levels = messages.select("conv_id", "turn", lines.alias("lines"), F.explode(F.array_distinct(F.transform(lines, quote_level))).alias("level"))
+    plain = lambda line: F.trim(F.regexp_replace(F.regexp_replace(line, MARKS, ""), r"\s+", " "))
+    same = F.transform("lines", lambda line: F.when((quote_level(line) == F.col("level")) & (plain(line) != ""), plain(line)).otherwise(F.lit(BREAK)))
+    sentences = F.split(F.array_join(same, " "), SENTENCE_END)
+    return (levels.select("conv_id", "turn", "level", F.explode(F.array_distinct(sentences)).alias("sentence"))
+            .where(F.trim("sentence") != "").select("conv_id", "turn", "level", F.xxhash64(F.lower(F.trim("sentence"))).alias("key")))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -31,13 +43,11 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
     Adds ``reply_to``, the turn whose own words the message quotes: its
     outermost quotation that is found counts, and of several quoted turns the
-    latest. A quoted line belongs to the first message that wrote it. ``text``
+    latest. A quoted sentence belongs to the first message that wrote it. ``text``
     loses its quoted lines and the empty lines around it; null stays null.
     Quotations of later turns or other conversations link nothing.
     """
-    lines = (messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-             .select("conv_id", "turn", quote_level(F.col("line")).alias("level"), passage_key(F.col("line")).alias("key"))
-             .where(F.col("key") != passage_key(F.lit(""))))
+    lines = passages(messages)
     written = lines.where("level = 0").groupBy("conv_id", "key").agg(F.min("turn").alias("source"))
     quoted = lines.where("level > 0").groupBy("conv_id", "turn", "key").agg(F.min("level").alias("level"))
     replies = (quoted.join(written, ["conv_id", "key"]).where("source < turn").groupBy("conv_id", "turn")

@@ -31,6 +31,17 @@ def test_broken_framing():
     assert warc.unchunked(b"5\r\nab") is None and warc.unchunked(b"zz\r\n") is None and warc.unchunked(b"") is None
 
 
+def test_rewrapped_quotation(table):
+    # Made-up messages; the mail client broke the lines of the quotation elsewhere, and quotes from within a sentence.
+    rows = [(1, 0, "user", "The oven is cold. It has been cold since\nTuesday, I think.\n\nWhat now?"),
+            (1, 1, "assistant", "Which oven?"),
+            (1, 2, "assistant", "> oven is cold. It has been\n>   cold since Tuesday, I\n> think.\nCall somebody."),
+            (1, 3, "user", "> cold since Tuesday, I\n\n> think. What now?\nNo.")]
+    out = {r["turn"]: r for r in threads.link_quotes(table(rows, "conv_id int, turn int, role string, text string")).collect()}
+    assert (out[2]["reply_to"], out[2]["text"]) == (0, "Call somebody.") and out[1]["reply_to"] is None
+    assert out[3]["reply_to"] == 0      # by its last sentence
+
+
 def test_threads_from_quotes(table):
     # Made-up messages; the fourth quotes the second, which quotes the first.
     rows = [(1, 0, "user", "How do I bake bread?"), (1, 1, "assistant", "> How do I bake  BREAD?\n\nSlowly."), (1, 2, "user", "Other topic"),
