@@ -108,6 +108,16 @@ def intake_df(spark: SparkSession, base: str) -> DataFrame:
     return checked(spark, base, distinct_requests(requests(spark, base))).drop("sent_at", "anchor_city")
 
 
+def request_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per week of arrival and request key: do accepted requests still ask for what they used to?
+
+    A model's threshold is tuned for a mix of scenarios. A stability index over
+    0.25 is commonly read as a shift that calls for a new look at it.
+    """
+    accepted = intake_df(spark, base).where("accepted").withColumn("week", F.to_date(F.date_trunc("week", "received_at")))
+    return PR.drift(accepted, "week", REQUEST_KEYS)
+
+
 def exact_lookup_df(spark: SparkSession, base: str, reqs: DataFrame | None = None) -> DataFrame:
     """``request_id``, the five keys and ``found``: every key exactly in its dimension."""
     r = reqs if reqs is not None else distinct_requests(requests(spark, base))
@@ -366,3 +376,28 @@ SELECT request_id, received_at, coalesce(anchor, city_in) AS city, day_of_week,
        complaint_type_clean, reason IS NULL AS accepted, reason
 FROM checked
 """
+
+REQUEST_DRIFT_SQL = f"""
+WITH long AS (
+    UNPIVOT (SELECT date_trunc('week', received_at)::DATE AS week, city, day_of_week, hour::VARCHAR AS hour, area_context,
+                    complaint_type_clean FROM ({REQUEST_INTAKE_SQL}) WHERE accepted)
+    ON city, day_of_week, hour, area_context, complaint_type_clean INTO NAME column_name VALUE value
+),
+weeks AS (SELECT DISTINCT column_name, week FROM long),
+cells AS (
+    SELECT w.column_name, w.week, l.value, count(*) FILTER (WHERE l.week = w.week) AS n,
+           count(*) FILTER (WHERE l.week < w.week) AS before
+    FROM weeks w JOIN long l ON l.column_name = w.column_name AND l.week <= w.week GROUP BY ALL
+),
+totals AS (
+    SELECT column_name, week, sum(n) AS rows, sum(before) AS earlier_rows, count(*) AS kinds FROM cells GROUP BY ALL
+),
+shares AS (
+    SELECT column_name, week, value, rows::BIGINT AS rows, earlier_rows::BIGINT AS earlier_rows,
+           (n + 0.5::DOUBLE) / (rows + 0.5::DOUBLE * kinds) AS now, (before + 0.5::DOUBLE) / (earlier_rows + 0.5::DOUBLE * kinds) AS past
+    FROM cells JOIN totals USING (column_name, week) WHERE earlier_rows > 0
+)
+SELECT column_name, week, rows, earlier_rows, sum((now - past) * ln(now / past)) AS stability_index,
+       first(value ORDER BY now - past DESC, value) AS top_value, max(now - past) AS top_growth
+FROM shares GROUP BY ALL
+"""
