@@ -1,8 +1,8 @@
 """Jobs that explain scenarios with rule-based factors and list their context facts.
 
-Explanations depend only on the grid row, never on a model, so they run
-over the labelled grid as narrow projections: no shuffle beyond the one
-that builds the grid.
+Explanations depend only on the grid row, never on a model, and no rule looks
+at the day. So the factors are found on the grid without its day axis, a
+seventh of its rows, and then repeated for every day.
 """
 
 from __future__ import annotations
@@ -11,25 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskgrid.operators import explain as X
+from riskgrid.operators import scenarios as S
 from riskgrid.operators import serving as SV
 from riskgrid.plans import requests as RQ
 from riskgrid.plans import scenarios as SC
 
 
-def _grid(spark: SparkSession, base: str) -> DataFrame:
-    g = SC.labelled_df(spark, base)
-    return g.withColumn("street_light_available",
-                        F.when(F.col("street_light_count_2km") > 0, F.lit(1)).otherwise(F.lit(0)))
+def explained_grid(base: DataFrame, rules: list[tuple[str, list]], partitions: int | None = None) -> DataFrame:
+    """The three factor lists of every scenario of the city x category table ``base``."""
+    g = S.scored_without_days(base, partitions).withColumn(
+        "street_light_available", F.when(F.col("street_light_count_2km") > 0, F.lit(1)).otherwise(F.lit(0)))
+    found = X.explain(g, rules, [c for c in SC.GRID_KEY if c != "day_of_week"])
+    return S.expand_days(found).select(*SC.GRID_KEY, *X.KINDS.values())
 
 
 def explain_factors(spark: SparkSession, base: str) -> DataFrame:
     """Per scenario: risk, mitigating and limitation factors of the serving rule set."""
-    return X.explain(_grid(spark, base), X.SERVING_RULES, SC.GRID_KEY)
+    return explained_grid(SC.base_df(spark, base), X.SERVING_RULES, SC.default_partitions(spark))
 
 
 def explain_factors_brief(spark: SparkSession, base: str) -> DataFrame:
     """Per scenario: the same three lists from the batch rule set (other cut-offs and order)."""
-    return X.explain(_grid(spark, base), X.BRIEF_RULES, SC.GRID_KEY)
+    return explained_grid(SC.base_df(spark, base), X.BRIEF_RULES, SC.default_partitions(spark))
 
 
 def context_facts(spark: SparkSession, base: str) -> DataFrame:
