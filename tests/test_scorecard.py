@@ -125,3 +125,18 @@ def test_risk_level_cuts(spark):
     df = spark.createDataFrame([(s,) for s in [1, 6, 7, 12, 13, 22]], "s int")
     got = [r[0] for r in df.select(S.risk_level(F.col("s"))).collect()]
     assert got == ["low", "low", "medium", "medium", "high", "high"]
+
+
+def test_grid_scores_follow_the_rules_and_places_are_scored_once(spark):
+    places = [{k: v for k, v in r.items() if k not in ("hour", "area_context")} for r in sample_rows(40)]
+    schema = ", ".join(c for c in SCHEMA.split(", ") if c.split()[0] not in ("hour", "area_context"))
+    df = spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in places], schema)
+    grid = S.scored_without_days(df)
+    got = grid.collect()
+    assert len(got) == 40 * len(P.HOURS) * len(P.AREAS)
+    for o in got:
+        assert (o["time_bucket"], o["lighting_score"], o["crowd_density"], o["police_access_score"],
+                o["transport_access_score"], o["risk_score"], o["risk_level"]) == score(o.asDict()), o
+    # The plan reads upwards: what stands after the expansion is done before it.
+    before = grid._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[-1]
+    assert "AS score_rate" in before and "AS score_police" in before
