@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskgrid.llm.tables import map_texts, stored
+from riskgrid.llm.tables import SENT_IDS, map_texts, stored
 
 HEAD_GRAMS = 1 << 19   # n-grams sent to every task: 8 MB
 RARE_BITS = 26         # log2 of the bits that mark the other n-grams: 8 MB
@@ -267,9 +267,9 @@ def score_texts(texts: DataFrame, model: DataFrame, order: int, floor: float = 0
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored_texts")
     grams = scored.select("row", F.explode("rare").alias("gram")).groupBy("row", "gram").count()
     values = _joined_values(grams.select("gram").distinct(), model, order, floor)
-    extra = (grams.join(values, "gram").groupBy("row")
-             .agg(F.sum(F.col("count") * F.col("gain")).alias("extra")))
-    return (scored.join(extra, "row", "left")
+    extra = stored(grams.join(values, "gram").groupBy("row").agg(F.sum(F.col("count") * F.col("gain")).alias("extra")), "rare_values")
+    # A number per text is sent to the texts while there are few, so that the texts stay where they are.
+    return (scored.join(F.broadcast(extra) if extra.count() <= SENT_IDS else extra, "row", "left")
             .withColumn("total", F.col("total") + F.coalesce("extra", F.lit(0.0))).drop("row", "rare", "extra"))
 
 

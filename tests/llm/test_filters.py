@@ -26,6 +26,18 @@ def test_model_probabilities_and_rare_lookup(spark, table):
     assert all(np.isclose(whole[i]["total"], split[i]["total"], rtol=1e-5) for i in whole)
 
 
+def test_texts_stay_in_place_when_rare_values_are_joined(spark, table):
+    texts = table([(i, prose(i)) for i in range(30)], "id int, text string")
+    model = ngrams.kneser_ney(ngrams.count_grams(texts.where("id < 15"), 3), 3).persist()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = ngrams.score_texts(texts, model, 3, -9.0, keep_text=True, head_grams=40)
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_blocks_cut_long_texts_without_loss():
     texts = ["abcdefghij" * 7, None, "xy"]
     grams = lambda size: sorted("".join(map(chr, codes[e - 2:e + 1])) for codes, _, ends in ngrams.blocks(texts, 3, size) for e in ends)
